@@ -8,11 +8,13 @@ cluster job never writes to machine-local disk.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import time
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
@@ -98,3 +100,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when they run in Python workers.
+
+    Grouped-map and stateful functions are sent to executors with their
+    closures. Registering the defining module by value lets them run even
+    where the package is not installed on the executors; an installed package
+    works the same way.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
