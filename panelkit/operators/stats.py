@@ -19,34 +19,53 @@ from pyspark.sql import functions as F
 from panelkit.session import cut_lineage
 
 
-def _pearson_rows(df: DataFrame, cols: list[str], names: list[str], group_cols: list[str]) -> DataFrame:
-    n = len(cols)
+def pearson_entries(
+    df: DataFrame,
+    entries: list[tuple[tuple[str, ...], str, str, str, str]],
+    label_names: tuple[str, ...],
+    group_cols: list[str],
+) -> DataFrame:
+    """Pearson coefficients of many column pairs in one aggregation.
+
+    ``entries`` are (labels, name_a, name_b, col_a, col_b): the label values
+    and names to output and the columns to correlate. Each distinct column
+    and pair is aggregated once, however many entries use it.
+    """
+    cols = list(dict.fromkeys(c for e in entries for c in (e[3], e[4])))
+    index = {c: i for i, c in enumerate(cols)}
+    pairs = sorted({tuple(sorted((index[e[3]], index[e[4]]))) for e in entries if e[3] != e[4]})
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.var_pop(c).alias(f"_v{i}") for i, c in enumerate(cols)]
-    aggs += [
-        F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i in range(n) for j in range(i + 1, n)
-    ]
+    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i, j in pairs]
     moments = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 
-    def entry(i: int, j: int) -> Column:
+    def entry(a: str, b: str) -> Column:
+        i, j = index[a], index[b]
         defined = (F.col("_n") >= 2) & (F.col(f"_v{i}") > 0) & (F.col(f"_v{j}") > 0)
         if i == j:
-            value = F.lit(1.0)
-        else:
-            a, b = min(i, j), max(i, j)
-            value = F.col(f"_c{a}_{b}") / F.sqrt(F.col(f"_v{i}") * F.col(f"_v{j}"))
-        return F.when(defined, value)
+            return F.when(defined, F.lit(1.0))
+        lo, hi = min(i, j), max(i, j)
+        return F.when(defined, F.col(f"_c{lo}_{hi}") / F.sqrt(F.col(f"_v{i}") * F.col(f"_v{j}")))
 
     cells = F.array(
         *[
-            F.struct(F.lit(names[i]).alias("col_a"), F.lit(names[j]).alias("col_b"), entry(i, j).alias("corr"))
-            for i in range(n)
-            for j in range(n)
+            F.struct(
+                *[F.lit(v).alias(n) for n, v in zip(label_names, labels)],
+                F.lit(name_a).alias("col_a"),
+                F.lit(name_b).alias("col_b"),
+                entry(col_a, col_b).alias("corr"),
+            )
+            for labels, name_a, name_b, col_a, col_b in entries
         ]
     )
     return moments.select(*group_cols, F.inline(cells))
 
 
+def _pearson_rows(df: DataFrame, cols: list[str], names: list[str], group_cols: list[str]) -> DataFrame:
+    entries = [((), names[i], names[j], cols[i], cols[j]) for i in range(len(cols)) for j in range(len(cols))]
+    return pearson_entries(df, entries, (), group_cols)
+
+
 def grouped_average_ranks(df: DataFrame, cols: list[str], group_cols: list[str]) -> DataFrame:
     """Adds ``_r_<col>``: the rank of each value within its group, ties sharing their mean rank."""
     out = {}

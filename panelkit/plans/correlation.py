@@ -7,7 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators.stats import correlation_matrix, kernel_density
+from panelkit.operators.stats import (
+    correlation_matrix,
+    grouped_average_ranks,
+    kernel_density,
+    pearson_entries,
+)
 from panelkit.plans.mobility import features
 from panelkit.sources import readers
 from panelkit.sources.schemas import MOBILITY_MEASURES, MOBILITY_PLACES
@@ -22,16 +27,26 @@ def measure_columns(measure: str) -> list[str]:
 
 
 def feature_correlations(rows: DataFrame, group_cols: list[str]) -> DataFrame:
-    """{Confirmed, Deaths} x {pearson, spearman} matrices over the given feature rows."""
-    parts = []
-    for measure in ["Confirmed", "Deaths"]:
+    """{Confirmed, Deaths} x {pearson, spearman} matrices over the given feature rows.
+
+    The nine distinct columns are ranked once (windows per group when grouped)
+    and all 144 entries per group come from a single aggregation.
+    """
+    measures = ["Confirmed", "Deaths"]
+    cols = list(dict.fromkeys(c for m in measures for c in measure_columns(m)))
+    data = rows.select(*group_cols, *cols)
+    if group_cols:
+        ranked = grouped_average_ranks(data, cols, group_cols)
+    else:
+        ranked = grouped_average_ranks(data.withColumn("_all", F.lit(1)), cols, ["_all"]).drop("_all")
+    entries = []
+    for m in measures:
+        six = measure_columns(m)
         for method in ["pearson", "spearman"]:
-            m = correlation_matrix(rows, measure_columns(measure), method, group_cols)
-            parts.append(
-                m.select(*group_cols, F.lit(measure).alias("measure"), F.lit(method).alias("method"),
-                         "col_a", "col_b", "corr")
-            )
-    return reduce(DataFrame.unionByName, parts)
+            source = (lambda c: c) if method == "pearson" else (lambda c: f"_r_{c}")
+            entries += [((m, method), a, b, source(a), source(b)) for a in six for b in six]
+    out = pearson_entries(ranked, entries, ("measure", "method"), group_cols)
+    return out.select(*group_cols, "measure", "method", "col_a", "col_b", "corr")
 
 
 def _qualifying(spark: SparkSession, data_dir: str) -> DataFrame:

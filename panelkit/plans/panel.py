@@ -30,6 +30,7 @@ PANEL_COLUMNS = [
     "Population", "Lat", "Long", "WHOCases",
 ]
 COUNTERS = ["Confirmed", "Deaths", "Recovered", "WHOCases"]
+KEY_COLUMNS = ["Country", "Date", "CC"]
 
 
 def land_series(series: dict[str, DataFrame]) -> DataFrame:
