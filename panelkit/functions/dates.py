@@ -45,5 +45,5 @@ def parse_us_date(col: Column | str, formats: tuple[str, ...] = ("M/d/yy", "yyyy
     padding pass is needed; an impossible day such as ``2/30/20`` gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = [F.try_to_date(c, F.lit(fmt)) for fmt in formats]
+    parsed = [F.try_to_date(c, fmt) for fmt in formats]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]

@@ -135,7 +135,11 @@ def correlation_matrix(
 
 
 def kernel_density(
-    df: DataFrame, col: str, group_cols: list[str] | tuple[str, ...] = (), points: int = 100
+    df: DataFrame,
+    col: str,
+    group_cols: list[str] | tuple[str, ...] = (),
+    points: int = 100,
+    bandwidth: float | None = None,
 ) -> DataFrame:
     """Gaussian kernel density of ``col`` per group on an evenly spaced grid.
 
@@ -143,7 +147,8 @@ def kernel_density(
     min + i * (max - min) / points for i = 0..points-1. Every sample row is
     evaluated at every grid point (rows x points, linear in the data) and
     averaged per group and point. Constant or empty samples give no rows.
-    Returns (group..., i, point, density).
+    ``bandwidth`` fixes h instead of the rule above. Returns (group..., i,
+    point, density).
     """
     group_cols = list(group_cols)
     sample = df.select(*group_cols, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
@@ -156,7 +161,8 @@ def kernel_density(
     stats = (sample.groupBy(*group_cols).agg(*aggs) if group_cols else sample.agg(*aggs)).where(
         F.col("_hi") > F.col("_lo")
     )
-    stats = stats.withColumn("_h", F.lit(1.06) * F.col("_sd") * F.pow(F.col("_cnt"), F.lit(-0.2)))
+    rule = F.lit(1.06) * F.col("_sd") * F.pow(F.col("_cnt"), F.lit(-0.2))
+    stats = stats.withColumn("_h", F.lit(float(bandwidth)) if bandwidth is not None else rule)
     joined = sample.join(stats, group_cols) if group_cols else sample.crossJoin(F.broadcast(stats))
     grid = joined.select(
         *group_cols, "_x", "_lo", "_hi", "_h", "_cnt",
