@@ -39,26 +39,26 @@ def pearson_entries(
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i, j in pairs]
     moments = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 
-    def entry(a: str, b: str) -> Column:
+    def entry(a: str, b: str) -> str:
         i, j = index[a], index[b]
-        defined = (F.col("_n") >= 2) & (F.col(f"_v{i}") > 0) & (F.col(f"_v{j}") > 0)
+        defined = f"_n >= 2 AND _v{i} > 0 AND _v{j} > 0"
         if i == j:
-            return F.when(defined, F.lit(1.0))
+            return f"CASE WHEN {defined} THEN CAST(1.0 AS DOUBLE) END"
         lo, hi = min(i, j), max(i, j)
-        return F.when(defined, F.col(f"_c{lo}_{hi}") / F.sqrt(F.col(f"_v{i}") * F.col(f"_v{j}")))
-
-    cells = F.array(
-        *[
-            F.struct(
-                *[F.lit(v).alias(n) for n, v in zip(label_names, labels)],
-                F.lit(name_a).alias("col_a"),
-                F.lit(name_b).alias("col_b"),
-                entry(col_a, col_b).alias("corr"),
-            )
-            for labels, name_a, name_b, col_a, col_b in entries
-        ]
+        return f"CASE WHEN {defined} THEN _c{lo}_{hi} / sqrt(_v{i} * _v{j}) END"
+
+    def text(v: str) -> str:
+        return "'" + v.replace("'", "''") + "'"
+
+    # The output cells are one SQL expression: building them column by column
+    # would cost a driver round trip per literal.
+    cells = ", ".join(
+        "named_struct("
+        + "".join(f"{text(n)}, {text(v)}, " for n, v in zip(label_names, labels))
+        + f"'col_a', {text(name_a)}, 'col_b', {text(name_b)}, 'corr', {entry(col_a, col_b)})"
+        for labels, name_a, name_b, col_a, col_b in entries
     )
-    return moments.select(*group_cols, F.inline(cells))
+    return moments.select(*group_cols, F.expr(f"inline(array({cells}))"))
 
 
 def _pearson_rows(df: DataFrame, cols: list[str], names: list[str], group_cols: list[str]) -> DataFrame:
@@ -67,12 +67,17 @@ def _pearson_rows(df: DataFrame, cols: list[str], names: list[str], group_cols:
 
 
 def grouped_average_ranks(df: DataFrame, cols: list[str], group_cols: list[str]) -> DataFrame:
-    """Adds ``_r_<col>``: the rank of each value within its group, ties sharing their mean rank."""
+    """Adds ``_r_<col>``: the rank of each value within its group, ties sharing their mean rank.
+
+    The tie count is a zero-width RANGE frame over the same ordering as the
+    rank, so both share one window operator and all columns share one
+    partitioning by group: one shuffle in total.
+    """
     out = {}
     for c in cols:
         order = Window.partitionBy(*group_cols).orderBy(c)
-        ties = Window.partitionBy(*group_cols, c)
-        out[f"_r_{c}"] = F.rank().over(order) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+        peers = order.rangeBetween(Window.currentRow, Window.currentRow)
+        out[f"_r_{c}"] = F.rank().over(order) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
     return df.withColumns(out)
 
 

@@ -116,8 +116,13 @@ def model_grids(max_iters=MAX_ITERS, reg_params=REG_PARAMS):
     return [("glm", glr, glm_maps, glm_desc), ("linear", lr, lr_maps, lr_desc)]
 
 
-def tune(train: DataFrame, grids, folds: int = FOLDS, seed: int = SEED, parallelism: int = 4):
-    """Cross-validate every grid on RMSE; returns [(name, cv_model, descriptions)]."""
+def tune(train: DataFrame, grids, folds: int = FOLDS, seed: int = SEED, parallelism: int | None = None):
+    """Cross-validate every grid on RMSE; returns [(name, cv_model, descriptions)].
+
+    Settings are fitted concurrently (``parallelism``, default the cluster's
+    default parallelism) over the cached training rows.
+    """
+    parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = fold_column(train, KEY, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
