@@ -81,3 +81,12 @@ SELECT m.country_region_code AS CC, count(*) AS rows, count(*) - any_value(d.dis
        min(date) AS first_day, max(date) AS last_day
 FROM mobility_report m JOIN distinct_counts d ON m.country_region_code = d.CC
 GROUP BY m.country_region_code"""
+
+DISTINCT_REPORT_ROWS = "SELECT DISTINCT * FROM mobility_report"
+
+LATEST_PER_PLACE = f"""WITH tops AS (
+  SELECT place_id, max(date) AS latest_date, count(*) AS rows_seen FROM mobility_report GROUP BY place_id
+)
+SELECT t.place_id, t.latest_date, avg({INDEX}) AS index, t.rows_seen
+FROM tops t JOIN mobility_report m ON m.place_id = t.place_id AND m.date = t.latest_date
+GROUP BY t.place_id, t.latest_date, t.rows_seen"""

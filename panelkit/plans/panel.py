@@ -86,12 +86,15 @@ def master_from_cells(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     dim = _country_dimension(lookup)
     with_dim = counts.join(dim, "Country", "left")
+    # WHO cells are summed per name and day before meeting the dimension, so
+    # the join sees one row per country-day however many cells a country has.
     who = (
         counted.where(F.col("source") == schemas.WHO_SERIES)
-        .select("Country", "Date", "value")
+        .groupBy("Country", "Date")
+        .agg(F.sum("value").alias("_who"))
         .join(dim.select("CC", "Country"), "Country")
         .groupBy("CC", "Date")
-        .agg(F.sum("value").alias("WHOCases"))
+        .agg(F.sum("_who").alias("WHOCases"))
     )
     return with_dim.join(who, ["CC", "Date"], "left").select(*PANEL_COLUMNS)
 

@@ -108,3 +108,22 @@ POPULATION_CONSISTENCY = """SELECT Country_Region AS Country,
 FROM place_lookup
 GROUP BY Country_Region
 HAVING count(Province_State) > 0"""
+
+
+def _quality(table: str, days: int) -> str:
+    return f"""SELECT '{table}' AS source,
+  (SELECT count(*) FROM {table}) AS rows,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  CAST({days} AS BIGINT) AS day_columns,
+  min(Date) AS first_day, max(Date) AS last_day,
+  count(*) FILTER (WHERE cell IS NULL) AS null_cells,
+  count(*) FILTER (WHERE cell IS NOT NULL AND value IS NULL) AS bad_cells,
+  count(value) AS counted_cells
+FROM cells WHERE source = '{table}'"""
+
+
+SERIES_QUALITY_REPORT = f"""WITH {CELLS_CTE}
+{_quality("confirmed_series", 420)}
+UNION ALL {_quality("death_series", 420)}
+UNION ALL {_quality("recovered_series", 420)}
+UNION ALL {_quality("who_series", 210)}"""

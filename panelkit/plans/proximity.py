@@ -148,13 +148,18 @@ def exposure_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of every country in the proximity graph."""
-    return pagerank(_graph(spark, data_dir))
+    """PageRank of every country in the proximity graph, stored for reuse in the session."""
+    return workspace(spark).store(pagerank(_graph(spark, data_dir)), "country_pagerank", scope=data_dir)
+
+
+def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = workspace(spark).current("country_pagerank", scope=data_dir)
+    return stored if stored is not None else country_pagerank(spark, data_dir)
 
 
 def country_centrality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most central countries by PageRank."""
-    ranked = top_k(country_pagerank(spark, data_dir), [F.col("pagerank").desc(), F.col("id").asc()], k, "position")
+    ranked = top_k(_ranks(spark, data_dir), [F.col("pagerank").desc(), F.col("id").asc()], k, "position")
     return ranked.select("position", "id", "pagerank")
 
 
