@@ -85,3 +85,41 @@ def label_density(spark: SparkSession, data_dir: str, country: str = DEFAULT_COU
     """Kernel density of one country's prediction label (its non-negative daily case changes)."""
     rows = _qualifying(spark, data_dir).where(F.col("Country") == country)
     return kernel_density(rows, "Confirmed_change")
+
+
+def lagged_correlation(rows: DataFrame, x: str, y: str, max_lag: int, keys: list[str]) -> DataFrame:
+    """Per entity and lag k in 0..max_lag: Pearson correlation of ``x`` on day t with ``y`` on day t + k.
+
+    Each row is paired with the same entity's row k calendar days later by an
+    equi-join on (entity, day); the rows grow by the fixed factor max_lag + 1,
+    never quadratically. Keys compare NULL-safely, so a NULL code is one entity.
+    """
+    left = rows.select(*keys, "Date", F.col(x).cast("double").alias("_x"),
+                       F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
+    left = left.withColumn("_day", F.date_add("Date", F.col("lag")))
+    right = rows.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("Date").alias("_rday"),
+                        F.col(y).cast("double").alias("_y"))
+    cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys] + [left["_day"] == right["_rday"]]
+    pairs = left.join(right, cond)
+    stats = pairs.groupBy(*keys, "lag").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("_x", "_y").alias("_c"),
+        F.var_pop("_x").alias("_vx"),
+        F.var_pop("_y").alias("_vy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return stats.select(
+        *keys, F.col("lag").cast("int").alias("lag"), "n",
+        F.when(defined, F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("corr"),
+    )
+
+
+def mobility_case_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = 21) -> DataFrame:
+    """Per country: correlation of the mobility index with daily new cases 0 to ``max_lag`` days later.
+
+    Mobility acts on infections with an incubation delay, so the lag with the
+    strongest (negative) correlation estimates that delay per country.
+    """
+    f = features(spark, data_dir)
+    out = lagged_correlation(f, "mobility", "Confirmed_change", max_lag, ["CC", "Country"])
+    return out.select("Country", "CC", "lag", "n", "corr")

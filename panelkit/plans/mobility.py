@@ -176,3 +176,21 @@ def peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.col("Confirmed_week").desc(), F.col("Date").asc()],
     )
     return best.select("CC", "Country", "Date", "Confirmed_week")
+
+
+def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table rolled up to weeks (starting Monday) per country.
+
+    New cases, deaths and recoveries are the sums of the daily changes; the
+    counters are the week's last reported values; mobility is the mean.
+    """
+    f = features(spark, data_dir).withColumn("Week", F.date_trunc("week", "Date").cast("date"))
+    return f.groupBy("CC", "Country", "Week").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("Confirmed_change").alias("new_confirmed"),
+        F.sum("Deaths_change").alias("new_deaths"),
+        F.sum("Recovered_change").alias("new_recovered"),
+        F.max_by("Confirmed", "Date").alias("Confirmed"),
+        F.max_by("Deaths", "Date").alias("Deaths"),
+        F.avg("mobility").alias("mobility"),
+    )

@@ -90,3 +90,26 @@ LATEST_PER_PLACE = f"""WITH tops AS (
 SELECT t.place_id, t.latest_date, avg({INDEX}) AS index, t.rows_seen
 FROM tops t JOIN mobility_report m ON m.place_id = t.place_id AND m.date = t.latest_date
 GROUP BY t.place_id, t.latest_date, t.rows_seen"""
+
+WEEKLY_PANEL = f"""WITH {FEATURES_CTE}
+SELECT CC, Country, CAST(date_trunc('week', Date) AS DATE) AS Week, count(*) AS days,
+       CAST(sum(Confirmed_change) AS BIGINT) AS new_confirmed, CAST(sum(Deaths_change) AS BIGINT) AS new_deaths,
+       CAST(sum(Recovered_change) AS BIGINT) AS new_recovered,
+       arg_max(Confirmed, Date) AS Confirmed, arg_max(Deaths, Date) AS Deaths, avg(mobility) AS mobility
+FROM features GROUP BY CC, Country, CAST(date_trunc('week', Date) AS DATE)"""
+
+MOBILITY_CASE_LAG_CORRELATION = f"""WITH {FEATURES_CTE},
+lags AS (SELECT * FROM range(0, 22) t(lag)),
+pairs AS (
+  SELECT a.Country, a.CC, l.lag, a.mobility AS x, CAST(b.Confirmed_change AS DOUBLE) AS y
+  FROM features a CROSS JOIN lags l
+  JOIN features b ON a.Country = b.Country AND a.CC IS NOT DISTINCT FROM b.CC
+   AND b.Date = a.Date + CAST(l.lag AS INTEGER)
+),
+stats AS (
+  SELECT Country, CC, lag, count(*) AS n, covar_pop(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy
+  FROM pairs GROUP BY Country, CC, lag
+)
+SELECT Country, CC, CAST(lag AS INTEGER) AS lag, n,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS corr
+FROM stats"""
