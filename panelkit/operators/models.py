@@ -211,3 +211,64 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     return stats.select(
         "n", "mae", "rmse", F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2")
     )
+
+
+def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
+    """Packs numeric columns into one ML vector column."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)
+
+
+def _fit_pipeline(df: DataFrame, estimator, features: list[str]):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+    model = Pipeline(stages=[assembler, estimator]).fit(df)
+    fitted = model.stages[-1]
+    coefficients = df.sparkSession.createDataFrame(
+        [(name, float(v)) for name, v in zip(["intercept", *features], [fitted.intercept, *fitted.coefficients])],
+        "term string, estimate double",
+    )
+    return model, coefficients
+
+
+def linear_regression(
+    df: DataFrame, features: list[str], label: str, reg_param: float = 0.0, max_iter: int = 100
+):
+    """Spark ML least squares with L2 penalty; returns (pipeline model, coefficient table)."""
+    from pyspark.ml.regression import LinearRegression
+
+    lr = LinearRegression(featuresCol="features", labelCol=label, regParam=reg_param, maxIter=max_iter)
+    return _fit_pipeline(df, lr, features)
+
+
+def glm_regression(
+    df: DataFrame,
+    features: list[str],
+    label: str,
+    family: str = "poisson",
+    link: str | None = "log",
+    reg_param: float = 0.0,
+    max_iter: int = 25,
+    variance_power: float | None = None,
+    link_power: float | None = None,
+):
+    """Spark ML generalized linear model; returns (pipeline model, coefficient table).
+
+    Tweedie models take ``variance_power`` and ``link_power`` instead of ``link``.
+    """
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    glr = GeneralizedLinearRegression(
+        featuresCol="features", labelCol=label, family=family, regParam=reg_param, maxIter=max_iter
+    )
+    if family == "tweedie":
+        if variance_power is not None:
+            glr.setVariancePower(variance_power)
+        if link_power is not None:
+            glr.setLinkPower(link_power)
+    elif link is not None:
+        glr.setLink(link)
+    return _fit_pipeline(df, glr, features)

@@ -106,3 +106,30 @@ def test_regression_metrics(spark):
     r = regression_metrics(df).first()
     assert r.n == 3 and r.mae == pytest.approx(2 / 3) and r.rmse == pytest.approx((2 / 3) ** 0.5)
     assert r.r2 == pytest.approx(1 - 2 / 8)
+
+
+def test_spark_ml_fits_agree_with_least_squares(spark):
+    from panelkit.operators.models import glm_regression, linear_regression
+
+    rnd = np.random.default_rng(1)
+    n = 80
+    x1, x2 = rnd.normal(size=n), rnd.normal(size=n)
+    y = 3 + x1 - 2 * x2 + rnd.normal(0, 0.2, n)
+    df = spark.createDataFrame(pd.DataFrame({"x1": x1, "x2": x2, "y": y}))
+    _, coef = linear_regression(df, ["x1", "x2"], "y")
+    got = {r.term: r.estimate for r in coef.collect()}
+    ours = least_squares(df, ["x1", "x2"], "y").first()
+    assert got["intercept"] == pytest.approx(ours.intercept, rel=1e-6)
+    assert got["x2"] == pytest.approx(ours.b_x2, rel=1e-6)
+    counts = df.withColumn("k", F.floor(F.exp(F.col("x1") * 0.3 + 1)))
+    _, pcoef = glm_regression(counts, ["x1", "x2"], "k")
+    assert pcoef.count() == 3
+
+
+def test_align_series_full_outer(spark):
+    from panelkit.operators.joins import align_series
+
+    a = spark.createDataFrame([("X", 1, 10)], "c string, d int, confirmed int")
+    b = spark.createDataFrame([("X", 2, 1)], "c string, d int, deaths int")
+    rows = sorted(align_series([a, b], ["c", "d"]).collect())
+    assert [tuple(r) for r in rows] == [("X", 1, 10, None), ("X", 2, None, 1)]
