@@ -5,6 +5,10 @@ concurrent merges never share a write folder; reading keeps, per key, the row
 of the highest sequence. Earlier files are never rewritten or
 removed, a batch merged twice leaves the table as it was, and batches for
 different keys may arrive in any order.
+
+Many small merges make reads slower; ``compact`` writes the current view as a
+new base version, and later reads of the same object prune the older
+folders by their sequence (partition pruning), still without removing them.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = keys
+        self.base = 0
 
     def merge(self, batch: DataFrame) -> None:
         """Insert or replace the batch's rows by key."""
@@ -27,6 +32,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Current rows: for every key, its most recently merged row."""
-        rows = self.spark.read.parquet(self.path)
+        rows = self.spark.read.parquet(self.path).where(F.col("seq") >= self.base)
         w = Window.partitionBy(*self.keys).orderBy(F.col("seq").desc())
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "seq")
+
+    def compact(self) -> None:
+        """Write the current rows as one new version that later reads start from."""
+        seq = time.time_ns()
+        self.read().write.mode("errorifexists").parquet(f"{self.path}/seq={seq}")
+        self.base = seq

@@ -40,9 +40,12 @@ def test_keyed_table_upserts_idempotently(spark):
     update = spark.createDataFrame([("a", 1, 11), (None, 1, 31)], "k string, d int, v int")
     table.merge(update)
     table.merge(update)
-    assert sorted(table.read().collect(), key=str) == sorted(
-        [("a", 1, 11), ("b", 1, 20), (None, 1, 31)], key=str
-    )
+    want = sorted([("a", 1, 11), ("b", 1, 20), (None, 1, 31)], key=str)
+    assert sorted(table.read().collect(), key=str) == want
+    table.compact()
+    assert sorted(table.read().collect(), key=str) == want
+    table.merge(spark.createDataFrame([("b", 1, 21)], "k string, d int, v int"))
+    assert sorted(table.read().collect(), key=str) == sorted([("a", 1, 11), ("b", 1, 21), (None, 1, 31)], key=str)
 
 
 def _chunks(spark, sf0001, folder, parts):
