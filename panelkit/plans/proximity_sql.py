@@ -32,7 +32,7 @@ NEARBY_COUNTRIES = f"""WITH {EDGES_CTE}
 SELECT Country2 AS Country, Distance FROM edges WHERE Country1 = 'New Valdoria'"""
 
 COUNTRY_EDGE_WEIGHTS = f"""WITH {EDGES_CTE}
-SELECT Country1 AS src, Country2 AS dst, 1.0 / count(*) OVER (PARTITION BY Country1) AS weight FROM edges"""
+SELECT Country1 AS src, Country2 AS dst, CAST(1 AS DOUBLE) / count(*) OVER (PARTITION BY Country1) AS weight FROM edges"""
 
 PROXIMITY_DEGREES = f"""WITH {EDGES_CTE},
 stats AS (
