@@ -139,10 +139,17 @@ def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     any_null = F.greatest(*[F.col(m).isNull().cast("int") for m in MOBILITY_MEASURES])
     located = report.repartition("CC", "place_id")
     groups = located.groupBy(*located.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_place = groups.groupBy("CC", "place_id").agg(
+    # One row per place and day feeds both branches below, so they share the
+    # single shuffle of the report instead of scanning it twice.
+    place_days = groups.groupBy("CC", "place_id", "date").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("n") * any_null).alias("null_index_rows"),
+    )
+    per_place = place_days.groupBy("CC", "place_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.sum("null_index_rows").alias("null_index_rows"),
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
     )
@@ -154,7 +161,12 @@ def mobility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
-    days = groups.select("CC", "date").distinct().groupBy("CC").agg(F.count(F.lit(1)).alias("days"))
+    # Counting days through their row totals keeps this branch on the same
+    # shuffled input as the per-place branch (a pruned, narrower branch would
+    # re-read and re-shuffle the report).
+    days = place_days.groupBy("CC", "date").agg(F.sum("rows").alias("_r")).groupBy("CC").agg(
+        F.count(F.when(F.col("_r") > 0, 1)).alias("days")
+    )
     return per_cc.join(days, "CC").select(
         "CC", "rows", "repeated_rows", "places", "days", "null_index_rows", "first_day", "last_day"
     )
