@@ -15,10 +15,22 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def newest_per_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Each key's row with the greatest ``version``, without that column.
+
+    A ``max_by`` aggregate rather than a window: it combines partially before
+    the shuffle and needs no sort. Keys group NULL with NULL.
+    """
+    others = [c for c in rows.columns if c not in keys and c != version]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
+                           for c in rows.columns if c != version])
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
@@ -33,8 +45,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """Current rows: for every key, its most recently merged row."""
         rows = self.spark.read.parquet(self.path).where(F.col("seq") >= self.base)
-        w = Window.partitionBy(*self.keys).orderBy(F.col("seq").desc())
-        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "seq")
+        return newest_per_key(rows, self.keys, "seq")
 
     def compact(self) -> None:
         """Write the current rows as one new version that later reads start from."""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from panelkit.functions.measures import composite_index
 from panelkit.session import ship_by_value
 from panelkit.sources.schemas import MOBILITY_MEASURES, MOBILITY_REPORT
+from panelkit.sources.tables import newest_per_key
 
 ship_by_value(__name__)
 
@@ -62,9 +63,7 @@ def _append_with_batch_id(sink: str):
 
 
 def _latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    rows = spark.read.parquet(sink)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
+    return newest_per_key(spark.read.parquet(sink), keys, "_batch")
 
 
 def start_country_day(
