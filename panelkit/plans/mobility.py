@@ -206,3 +206,23 @@ def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("Deaths", "Date").alias("Deaths"),
         F.avg("mobility").alias("mobility"),
     )
+
+
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country-day: week-over-week growth of new cases and the implied doubling time.
+
+    ``growth_factor`` is this row's trailing 7-row sum of new cases over the
+    same sum 7 rows earlier (NULL when that is 0 or absent); while it exceeds
+    1, ``doubling_days`` = 7 * ln 2 / ln(growth_factor). One window pass over
+    each country's days.
+    """
+    order = Window.partitionBy("CC", "Country").orderBy("Date")
+    f = features(spark, data_dir).select(
+        "CC", "Country", "Date", "Confirmed_week",
+        F.lag("Confirmed_week", WEEK_ROWS).over(order).alias("previous_week"),
+    )
+    growth = F.when(F.col("previous_week") > 0, F.col("Confirmed_week") / F.col("previous_week"))
+    return f.withColumn("growth_factor", growth).withColumn(
+        "doubling_days",
+        F.when(F.col("growth_factor") > 1, F.lit(WEEK_ROWS * 0.6931471805599453) / F.log(F.col("growth_factor"))),
+    )

@@ -113,3 +113,15 @@ stats AS (
 SELECT Country, CC, CAST(lag AS INTEGER) AS lag, n,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS corr
 FROM stats"""
+
+WEEKLY_GROWTH = f"""WITH {FEATURES_CTE},
+lagged AS (
+  SELECT CC, Country, Date, Confirmed_week,
+         lag(Confirmed_week, 7) OVER (PARTITION BY CC, Country ORDER BY Date) AS previous_week
+  FROM features
+),
+grown AS (
+  SELECT *, CASE WHEN previous_week > 0 THEN CAST(Confirmed_week AS DOUBLE) / previous_week END AS growth_factor
+  FROM lagged
+)
+SELECT *, CASE WHEN growth_factor > 1 THEN 7 * ln(2) / ln(growth_factor) END AS doubling_days FROM grown"""
