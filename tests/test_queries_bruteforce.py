@@ -16,9 +16,9 @@ import pytest
 from panelkit.plans import correlation, mobility, places, prediction, proximity
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def _exact_pagerank(edges):
@@ -57,6 +57,9 @@ def test_country_pagerank_within_one_percent(spark, data_dir):
     assert set(got) == set(exact)
     assert all(abs(got[v] - exact[v]) <= 0.01 * exact[v] for v in exact)
     top = proximity.country_centrality(spark, data_dir, k=2).orderBy("position").collect()
+    if not exact:
+        assert top == []
+        return
     kth = sorted(exact.values(), reverse=True)[min(2, len(exact)) - 1]
     assert all(exact[r.id] >= 0.99 * kth for r in top)
 
