@@ -29,16 +29,17 @@ def cast_columns(df: DataFrame, types: dict[str, T.DataType | str]) -> DataFrame
 
     Integer targets read through double, so ``12.0`` and ``1.2E7`` survive.
     """
+    integral = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    integral_names = {"bigint", "long", "int", "integer", "smallint", "short", "tinyint", "byte"}
     exprs: dict[str, Column] = {}
     for name, target in types.items():
-        dtype = T._parse_datatype_string(target) if isinstance(target, str) else target
-        source = df.schema[name].dataType
-        if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)) and isinstance(
-            source, T.StringType
-        ):
-            exprs[name] = parse_count(name).try_cast(dtype)
+        is_integral = (
+            target.strip().lower() in integral_names if isinstance(target, str) else isinstance(target, integral)
+        )
+        if is_integral and isinstance(df.schema[name].dataType, T.StringType):
+            exprs[name] = parse_count(name).try_cast(target)
         else:
-            exprs[name] = F.col(name).try_cast(dtype)
+            exprs[name] = F.col(name).try_cast(target)
     return df.withColumns(exprs)
 
 
