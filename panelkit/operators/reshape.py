@@ -36,28 +36,31 @@ def series_cells(
 
     Columns: source, Province, Country, the ``keep_ids``, column_name, Date, cell.
     One output row per input row and day column; repeated rows stay repeated.
-    The melt is an ``unpivot`` (a narrow Expand); each column's day comes from
-    a literal name-to-date map, so no text is parsed per row.
+    The day cells become one array that ``posexplode`` turns into rows: a
+    single generator expression per table (an ``unpivot`` over hundreds of
+    columns compiles one projection per column). Each cell's name and day
+    come from literal arrays indexed by its position, so nothing is parsed
+    per row.
     """
     days = day_columns(df.columns)
     if not days:
         raise ValueError(f"{source}: no day columns")
-    # Day columns are renamed to ISO dates, so the unpivoted name casts straight
-    # to a date and the original name is rebuilt from it; no per-row lookup.
-    ids = list(dict.fromkeys([province_col, country_col, *keep_ids]))
-    renamed = df.withColumnsRenamed({name: day.isoformat() for name, day in days})
-    long = renamed.unpivot(ids, [day.isoformat() for _, day in days], "_day", "cell")
-    date = F.col("_day").cast("date")
-    return long.select(
-        F.lit(source).alias("source"),
+    # One SQL literal per array keeps plan building to a single call each.
+    names = "array(" + ", ".join(f"'{name}'" for name, _ in days) + ")"
+    dates = "array(" + ", ".join(f"DATE'{day.isoformat()}'" for _, day in days) + ")"
+    exploded = df.select(
         F.col(province_col).alias("Province"),
         F.col(country_col).alias("Country"),
         *[F.col(c) for c in keep_ids],
-        F.concat(
-            F.lit("d_"), F.month(date), F.lit("_"), F.dayofmonth(date), F.lit("_"),
-            F.lpad((F.year(date) % 100).cast("string"), 2, "0"),
-        ).alias("column_name"),
-        date.alias("Date"),
+        F.posexplode(F.array(*[F.col(name) for name, _ in days])).alias("_pos", "cell"),
+    )
+    return exploded.select(
+        F.lit(source).alias("source"),
+        "Province",
+        "Country",
+        *keep_ids,
+        F.expr(f"element_at({names}, _pos + 1)").alias("column_name"),
+        F.expr(f"element_at({dates}, _pos + 1)").alias("Date"),
         "cell",
     )
 
