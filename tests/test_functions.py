@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from panelkit.functions.counts import is_unreadable, parse_count
 from panelkit.functions.dates import day_column_date, day_column_name, parse_us_date

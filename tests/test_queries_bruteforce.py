@@ -10,7 +10,6 @@ import os
 from collections import defaultdict, deque
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from panelkit.plans import correlation, mobility, places, prediction, proximity
