@@ -28,19 +28,19 @@ def shared_dir(spark: SparkSession) -> str:
     gets a new temporary folder (as in tests); any other session must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
         if current is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if current is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder that every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 class Workspace:
@@ -102,6 +102,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_step(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder in the shared work folder and read it back.
+
+    For loops whose joins would otherwise inherit ever larger size estimates:
+    a table read back is as large as its files.
+    """
+    path = workspace(df.sparkSession).new_path("steps", "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value when they run in Python workers.
 
