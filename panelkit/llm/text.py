@@ -105,19 +105,22 @@ def space_mask(codes: np.ndarray) -> np.ndarray:
 
 
 class ChunkCache(dict):
-    """Remembers what ``encode`` (list of texts -> list of values) gave for up to ``limit`` chunks."""
+    """Remembers what ``encode`` (list of texts -> values) gave for the first ``limit`` chunks.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 600_000):
+    Frequent chunks come early; once the cache is full, others are encoded each time.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 800_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
     def values_of(self, chunks: list[str]) -> list:
-        """The value of each chunk; those not seen before are encoded together."""
-        new = set(chunks).difference(self)
-        if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = set(chunks)
-            new = list(new)
-            self.update(zip(new, self.encode(new), strict=True))
-        return list(map(self.__getitem__, chunks))
+        """The value of each chunk; those that aren't remembered are encoded together."""
+        new = [c for c in set(chunks) if c not in self]
+        if not new:
+            return list(map(self.__getitem__, chunks))
+        found = dict(zip(new, self.encode(new), strict=True))
+        if len(self) < self.limit:
+            self.update(found)
+            return list(map(self.__getitem__, chunks))
+        return [found[c] if c in found else self[c] for c in chunks]
