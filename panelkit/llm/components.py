@@ -30,7 +30,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
             kept = []
             for a, b in zip(rows["a"].tolist(), rows["b"].tolist(), strict=True):
                 one, other = root(a), root(b)
-                if one != other:
+                if one != other or a == b:
                     parent[max(one, other)] = min(one, other)
                     kept.append((a, b))
             yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")

@@ -110,7 +110,7 @@ class ChunkCache(dict):
     Frequent chunks come early; once the cache is full, others are encoded each time.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 500_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
