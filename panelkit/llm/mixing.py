@@ -59,12 +59,14 @@ def flattened_targets(cells: DataFrame, power: float) -> DataFrame:
     return totals.select("dimension", "value", share.alias("share"))
 
 
-def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4, max_blocks: int = 40) -> DataFrame:
+def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Scale the ``tokens`` of each cell until the shares of all dimensions meet ``targets``.
 
-    Returns the cells with ``weight``, which sums to 1. Targets for values that
-    no cell has are spread over the others. Raises an error if the targets
-    contradict each other, so that no weights meet them all.
+    Returns the cells with ``weight``, which sums to 1, and ``gap``, the largest
+    difference of a cell's shares from their targets. Targets for values that no
+    cell has are spread over the others. If targets contradict each other, no
+    weights meet them all: raking ends once it no longer gets closer, with the
+    topics met and the rest off by ``gap``.
     """
     start = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0))))
     for d in DIMENSIONS:
@@ -73,7 +75,8 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4, max_bloc
         )
         start = start.join(of, d, "left").fillna(0.0, f"{d}_share")
     weights = store_step(start)
-    for _ in range(max_blocks):
+    before = float("inf")
+    while True:
         for _ in range(3):
             for d in DIMENSIONS:
                 held = F.sum("weight").over(Window.partitionBy(d))
@@ -85,10 +88,9 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4, max_bloc
         ]
         weights = store_step(weights.withColumn("gap", F.greatest(*checks)))
         gap = weights.agg(F.max("gap")).first()[0]
-        if gap is None or gap <= tolerance:
-            return weights.select(*DIMENSIONS, "tokens", "weight")
-        weights = weights.drop("gap")
-    raise ValueError(f"the target shares contradict each other: off by {gap:.3g} after raking")
+        if gap is None or gap <= tolerance or gap > 0.9 * before:
+            return weights.select(*DIMENSIONS, "tokens", "weight", "gap")
+        before, weights = gap, weights.drop("gap")
 
 
 def described(docs: DataFrame, text_col: str, topics: dict[str, tuple[str, ...]]) -> Column:
