@@ -4,7 +4,7 @@ The tokens of every combination of source, language and topic are raked: scaled
 to the target of each source, then of each language, then of each topic, and
 again until all targets hold together. A document then stays with a probability
 in proportion to how much its combination was scaled up, so the sample meets
-the targets in expectation. Everything is DataFrame operations.
+the targets in expectation, as far as there are tokens enough. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -93,6 +93,24 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -> DataF
         before, weights = gap, weights.drop("gap")
 
 
+def keeping_probabilities(weights: DataFrame, keep: float) -> DataFrame:
+    """(cell, probability): min(1, c * weight / tokens), with c such that ``keep`` of all tokens stay.
+
+    A cell with fewer tokens than its share of the sample stays whole; the
+    others make up for it in proportion to their weights.
+    """
+    demand = Window.partitionBy(F.lit(0)).orderBy(F.desc(F.col("weight") / F.col("tokens")), *DIMENSIONS)
+    whole = demand.rowsBetween(Window.unboundedPreceding, -1)
+    rest = demand.rowsBetween(0, Window.unboundedFollowing)
+    everything = Window.partitionBy(F.lit(0))
+    wanted = keep * F.sum("tokens").over(everything) - F.coalesce(F.sum("tokens").over(whole), F.lit(0))
+    factor = F.max(F.col("wanted") / F.nullif("left", F.lit(0.0))).over(everything)
+    return weights.withColumns({"wanted": wanted, "left": F.sum("weight").over(rest)}).select(
+        F.struct(*DIMENSIONS).alias("cell"),
+        F.least(F.lit(1.0), factor * F.col("weight") / F.col("tokens")).alias("probability"),
+    )
+
+
 def described(docs: DataFrame, text_col: str, topics: dict[str, tuple[str, ...]]) -> Column:
     """Struct (source, lang, topic) of each document; a missing value is one of its own."""
     return F.struct(
@@ -105,7 +123,8 @@ def mix(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    power: float = 0.9,
+    power: float = 0.7,
+    keep: float = 0.5,
     topics: dict[str, tuple[str, ...]] | None = None,
     targets: DataFrame | None = None,
     seed: int = 17,
@@ -113,9 +132,9 @@ def mix(
     """The sampled rows of ``docs`` with all their columns and a struct column ``mix``.
 
     ``mix`` holds source, lang, topic and the probability with which the row
-    stayed. The combination that is most in demand stays whole. The draw is a
-    hash of the id: the same on every run, and the same for repeated rows and
-    for all rows with a null id. Columns called ``mix`` are replaced.
+    stayed; about ``keep`` of all tokens stay. The draw is a hash of the id: the
+    same on every run, and the same for repeated rows and for all rows with a
+    null id. Columns called ``mix`` are replaced.
     """
     topics = TOPICS if topics is None else topics
     columns = [c for c in docs.columns if c != "mix"]
@@ -126,13 +145,7 @@ def mix(
         .select("cell.*", "tokens")
     )
     weights = rake(cells, flattened_targets(cells, power) if targets is None else targets)
-    rate = F.col("weight") / F.col("tokens")
-    rates = store_step(
-        weights.select(
-            F.struct(*DIMENSIONS).alias("cell"),
-            (rate / F.max(rate).over(Window.partitionBy(F.lit(0)))).alias("probability"),
-        )
-    )
+    rates = store_step(keeping_probabilities(weights, keep))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     rows = docs.select(
         F.struct(*columns).alias("row"),

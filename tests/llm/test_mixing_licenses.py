@@ -37,7 +37,7 @@ def test_sample_flattens_the_sources(spark):
     rows = [(i, f"word{i} " * 20, "en", "big" if i % 10 else "small", "m") for i in range(4000)]
     rows += [(None, None, None, None, None), (5000, "", "en", "big", None)] + rows[:2]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix string")
-    kept = mix(docs, power=0.5).cache()
+    kept = mix(docs, power=0.5, keep=0.3).cache()
     assert kept.columns == ["doc_id", "text", "lang", "source", "mix"]
     sizes = {r["source"]: r["count"] for r in kept.groupBy("source").count().collect()}
     assert 2.3 < sizes["big"] / sizes["small"] < 3.9
