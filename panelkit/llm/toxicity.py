@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.linear import fit_logistic, sigmoid
 from panelkit.llm.text import GAP, char_blocks, id_remainder, ngram_hashes
+from panelkit.session import store_step
 from panelkit.sources.readers import table_path
 
 #: Characters of an n-gram, and bits of its hash: a model has at most 2**BITS entries.
@@ -157,9 +158,8 @@ def train(
         .withColumn("spare", F.pmod(F.xxhash64("key"), F.lit(5)) == 0)
     )
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("body"))
-    table = log_ratios(
-        count_ngrams(texts.join(known.where(~F.col("spare")), "key", "left"))
-    ).toArrow()
+    counts = store_step(count_ngrams(texts.join(known.where(~F.col("spare")), "key", "left")))
+    table = log_ratios(counts).toArrow()
     ratios = np.zeros(1 << BITS, np.float32)
     ratios[table["gram"].to_numpy()] = table["ratio"].to_numpy()
 
