@@ -73,18 +73,17 @@ def _shape(word: str) -> str:
 
 
 class WordCodes(dict):
-    """Maps a word to hash(lower-cased word) << 32 | hash(shape), remembering up to ``limit`` words."""
+    """Maps a word to hash(lower-cased word) << 32 | hash(shape), remembering the first ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
         code = (zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) >> 1) << 32
         code |= zlib.crc32(_shape(word).encode("utf-8", "surrogatepass"))
-        self[word] = code
+        if len(self) < self.limit:
+            self[word] = code
         return code
 
 
@@ -110,7 +109,7 @@ class ChunkCache(dict):
     Frequent chunks come early; once the cache is full, others are encoded each time.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 300_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
