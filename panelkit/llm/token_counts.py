@@ -44,7 +44,8 @@ class PrefixCounter:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._cache = ChunkCache(
-                lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False))
+                lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)),
+                limit=800_000,
             )
         return self._cache
 
