@@ -8,6 +8,8 @@ forced into a broadcast whose size grows with the data.
 
 from __future__ import annotations
 
+import math
+
 import itertools
 from functools import reduce
 
@@ -61,8 +63,9 @@ def distance_join(
     pts = points.where(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(lat_col).alias("_lat"), F.col(lon_col).alias("_lon")
     )
+    # Whole kilometres are compared, so a pair may be up to the next whole one apart.
     # A hair wider than the chord, so rounding never splits a pair in range.
-    side = chord_for_km(max_km) * (1 + 1e-9)
+    side = chord_for_km(math.ceil(max_km)) * (1 + 1e-9)
     x, y, z = unit_vector("_lat", "_lon")
     locations = (
         pts.select("_lat", "_lon")

@@ -88,6 +88,8 @@ def least_squares(
     aggs = [F.count(F.lit(1)).alias("_n"), F.avg("_y").alias("_my")]
     aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)]
     aggs += [F.covar_pop(features[i], features[j]).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)]
+    # Rounding can leave a constant feature with a tiny variance; its range is exact.
+    aggs += [(F.min(f) < F.max(f)).alias(f"_varies{i}") for i, f in enumerate(features)]
     aggs += [F.covar_pop(f, "_y").alias(f"_cy{i}") for i, f in enumerate(features)]
     moments = data.groupBy(*group_cols).agg(*aggs) if group_cols else data.agg(*aggs)
     group_fields = [moments.schema[c] for c in group_cols]
@@ -98,7 +100,7 @@ def least_squares(
             out = []
             for r in pdf.to_dict("records"):
                 n = int(r["_n"])
-                if n < need:
+                if n < need or not all(r[f"_varies{i}"] for i in range(p)):
                     continue
                 cov = np.empty((p, p))
                 for i, j in itertools.product(range(p), range(p)):
@@ -122,7 +124,7 @@ def _poisson_irls(x: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float
     if n < p + 1 or not np.any(y > 0):
         return None
     mu_x, sd_x = x.mean(axis=0), x.std(axis=0)
-    if np.any(sd_x <= 0):
+    if np.any(x.min(axis=0) == x.max(axis=0)):
         return None
     z = np.column_stack([np.ones(n), (x - mu_x) / sd_x])
     if np.linalg.matrix_rank(z) < p + 1:
@@ -132,9 +134,11 @@ def _poisson_irls(x: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float
     loglik = -np.inf
     for _ in range(max_iter):
         eta = z @ beta
-        if np.max(np.abs(eta)) > 700:
-            return None
         mu = np.exp(eta)
+        # Rows whose rate falls to nothing no longer hold the coefficients. If the
+        # others don't fix them, the likelihood grows without end along some direction.
+        if np.linalg.matrix_rank(z[mu > 1e-9 * y.mean()]) < p + 1:
+            return None
         grad = z.T @ (y - mu)
         hess = z.T @ (z * mu[:, None])
         try:
@@ -154,7 +158,7 @@ def _poisson_irls(x: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float
         if np.max(np.abs(t * step)) < tol * (1 + np.max(np.abs(beta))):
             slopes = beta[1:] / sd_x
             return float(beta[0] - slopes @ mu_x), slopes
-    return None
+    raise RuntimeError(f"the Poisson fit has not settled after {max_iter} steps")
 
 
 def poisson_regression(
@@ -206,7 +210,7 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.sum(err * err).alias("_sse"),
-        (F.var_pop(label) * F.count(F.lit(1))).alias("_sst"),
+        F.when(F.min(label) < F.max(label), F.var_pop(label) * F.count(F.lit(1))).alias("_sst"),
     )
     return stats.select(
         "n", "mae", "rmse", F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2")
@@ -214,17 +218,17 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
 
 
 def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    """Packs numeric columns into one ML vector column."""
+    """Packs numeric columns into one ML vector column; a NULL or NaN is an error, not a lost row."""
     from pyspark.ml.feature import VectorAssembler
 
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)
+    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="error").transform(df)
 
 
 def _fit_pipeline(df: DataFrame, estimator, features: list[str]):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
 
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     model = Pipeline(stages=[assembler, estimator]).fit(df)
     fitted = model.stages[-1]
     coefficients = df.sparkSession.createDataFrame(

@@ -35,7 +35,8 @@ def pearson_entries(
     index = {c: i for i, c in enumerate(cols)}
     pairs = sorted({tuple(sorted((index[e[3]], index[e[4]]))) for e in entries if e[3] != e[4]})
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.var_pop(c).alias(f"_v{i}") for i, c in enumerate(cols)]
+    # Rounding can leave a constant column with a tiny variance; its range is exact.
+    aggs += [F.when(F.min(c) < F.max(c), F.var_pop(c)).alias(f"_v{i}") for i, c in enumerate(cols)]
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i, j in pairs]
     moments = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 

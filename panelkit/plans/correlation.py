@@ -104,8 +104,8 @@ def lagged_correlation(rows: DataFrame, x: str, y: str, max_lag: int, keys: list
     stats = pairs.groupBy(*keys, "lag").agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("_x", "_y").alias("_c"),
-        F.var_pop("_x").alias("_vx"),
-        F.var_pop("_y").alias("_vy"),
+        F.when(F.min("_x") < F.max("_x"), F.var_pop("_x")).alias("_vx"),
+        F.when(F.min("_y") < F.max("_y"), F.var_pop("_y")).alias("_vy"),
     )
     defined = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return stats.select(

@@ -107,14 +107,13 @@ def build_master_table(series: dict[str, DataFrame], lookup: DataFrame) -> DataF
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel from the raw tables and store it as the newest version.
 
-    Uses the session's landed cells when another job already stored them, and
-    otherwise melts the wide series inside the same job, with no extra write.
+    Tables that other jobs derived from an earlier panel or earlier series are
+    out of date from then on and are built again when next needed.
     """
-    cells = workspace(spark).current("series_landed", scope=data_dir)
-    if cells is None:
-        cells = land_series(readers.read_all_series(spark, data_dir))
+    cells = land_series(readers.read_all_series(spark, data_dir))
     lookup = readers.read_place_lookup(spark, data_dir)
     built = master_from_cells(cells, lookup)
+    workspace(spark).forget(data_dir)
     return workspace(spark).store(built, "master_table", scope=data_dir)
 
 

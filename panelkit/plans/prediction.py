@@ -10,6 +10,7 @@ partitioning. Fits are Spark aggregations (least squares), grouped maps
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -143,12 +144,18 @@ def tune(train: DataFrame, grids, folds: int = FOLDS, seed: int = SEED, parallel
     return results
 
 
+def _best_setting(metrics: list[float]) -> int:
+    """The setting with the least mean RMSE, which is also the one that the tuned model uses."""
+    if any(math.isnan(m) for m in metrics):
+        raise ValueError("a setting has no RMSE: a fold holds no rows or its predictions overflow")
+    return min(range(len(metrics)), key=metrics.__getitem__)
+
+
 def _tuning_rows(spark: SparkSession, results) -> DataFrame:
     rows = []
     for name, model, desc in results:
         metrics = list(model.avgMetrics)
-        # RMSE is smaller-is-better, so the best setting has the least mean metric.
-        best = min(range(len(metrics)), key=lambda i: metrics[i])
+        best = _best_setting(metrics)
         for i, ((family, link, it, reg), m) in enumerate(zip(desc, metrics)):
             rows.append((name, family, link, int(it), float(reg), float(m), i == best))
     return spark.createDataFrame(
@@ -171,7 +178,7 @@ def case_prediction(spark: SparkSession, data_dir: str, country: str | None = DE
     parts = []
     for name, model, desc in results:
         metrics = list(model.avgMetrics)
-        best = min(range(len(metrics)), key=lambda i: metrics[i])
+        best = _best_setting(metrics)
         family, link, it, reg = desc[best]
         scored = regression_metrics(model.transform(test))
         parts.append(

@@ -74,6 +74,11 @@ class Workspace:
         stored.createOrReplaceTempView(name)
         return stored
 
+    def forget(self, scope: str) -> None:
+        """Treat every table derived from ``scope`` as out of date; nothing is removed."""
+        for key in [k for k in self._current if k[0].split("|")[0] == scope]:
+            del self._current[key]
+
     def current(self, name: str, scope: str = "") -> DataFrame | None:
         """Newest stored version of ``name`` in this session, or None."""
         path = self._current.get((scope, name))

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelkit.functions.measures import composite_index
 from panelkit.session import ship_by_value
+from panelkit.sources.readers import table_path
 from panelkit.sources.schemas import MOBILITY_MEASURES, MOBILITY_REPORT
 from panelkit.sources.tables import newest_per_key
 
@@ -169,7 +170,14 @@ def _run_to_end(spark: SparkSession, data_dir: str, name: str, start, read) -> D
     from panelkit.session import workspace
 
     base = workspace(spark).new_path("streams", name)
-    rows = mobility_stream(spark, data_dir, file_glob="mobility_report.parquet")
+    path = table_path(data_dir, "mobility_report")
+    # A stream reads folders only: a table in one file is picked out of its folder by name.
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.schema(MOBILITY_REPORT).parquet(path).inputFiles()
+    if [f.rsplit("/", 1)[-1] for f in files] == [name]:
+        rows = mobility_stream(spark, data_dir, file_glob=name)
+    else:
+        rows = mobility_stream(spark, path)
     query = start(rows, f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return read(spark, f"{base}/sink")
