@@ -118,6 +118,53 @@ def least_squares(
     return moments.mapInPandas(solve, schema)
 
 
+def expanding_backtest(df: DataFrame, features: list[str], label: str, group_col: str, period: str) -> DataFrame:
+    """Least squares tested in time order: each period is predicted from all earlier ones of its group.
+
+    Returns (group, period, n_train, n_test, mae, r2, baseline_mae) where the
+    fit is unique. ``baseline_mae`` is the error of the mean earlier label; r2
+    is NULL if the period's labels are constant; errors that are only rounding
+    count as 0. A group is one time series and is fitted in one task.
+    """
+    fields = [df.schema[group_col], df.schema[period]]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in fields]
+        + [T.StructField(c, T.LongType()) for c in ("n_train", "n_test")]
+        + [T.StructField(c, T.DoubleType()) for c in ("mae", "r2", "baseline_mae")]
+    )
+    data = df.select(
+        group_col, period, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).alias("_y")
+    ).dropna(subset=[*features, "_y"])
+
+    def test(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(period, kind="stable")
+        x, y = rows[features].to_numpy(float), rows["_y"].to_numpy(float)
+        when = rows[period].to_numpy()
+        starts = np.flatnonzero(np.r_[True, when[1:] != when[:-1]])
+        out = []
+        for a, b in zip(starts, np.r_[starts[1:], len(rows)]):
+            past, tested = x[:a], y[a:b]
+            if a <= len(features) or np.any(past.min(axis=0) == past.max(axis=0)):
+                continue
+            centre, mean = past.mean(axis=0), y[:a].mean()
+            cov = (past - centre).T @ (past - centre) / a
+            if not _unique_solution(cov):
+                continue
+            scale = np.sqrt(np.diag(cov))
+            slopes = np.linalg.lstsq((past - centre) / scale, y[:a] - mean, rcond=None)[0]
+            error = tested - mean - (x[a:b] - centre) / scale @ slopes
+            mae = float(np.abs(error).mean())
+            varies = tested.min() < tested.max()
+            r2 = 1 - float(error @ error) / float(((tested - tested.mean()) ** 2).sum()) if varies else None
+            out.append(
+                [rows[group_col].iloc[0], when[a], a, b - a, mae if mae >= 1e-6 else 0.0, r2,
+                 float(np.abs(tested - mean).mean())]
+            )
+        return pd.DataFrame(out, columns=schema.names)
+
+    return data.groupBy(group_col).applyInPandas(test, schema)
+
+
 def _poisson_irls(x: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
     """Poisson log-link MLE by Newton steps on standardised features; None if no unique MLE."""
     n, p = x.shape

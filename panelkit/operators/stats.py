@@ -4,9 +4,9 @@ Pearson coefficients come from the built-in co-moment aggregates
 (``covar_pop``/``var_pop``), which merge partial results exactly and keep a
 constant column at variance 0, so undefined entries are NULL rather than
 rounding noise. Spearman is Pearson on average ranks: within groups the ranks
-are windows per group; over a whole table they come from a table of value
-frequencies with a distributed prefix sum, so one heavily repeated value never
-lands in a single task.
+are windows per group; over a whole table they come from counts of values with
+a distributed prefix sum, so one heavily repeated value never lands in a single
+task.
 """
 
 from __future__ import annotations
@@ -39,6 +39,17 @@ def pearson_entries(
     aggs += [F.when(F.min(c) < F.max(c), F.var_pop(c)).alias(f"_v{i}") for i, c in enumerate(cols)]
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}") for i, j in pairs]
     moments = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+    return _coefficients(moments, entries, label_names, group_cols)
+
+
+def _coefficients(
+    moments: DataFrame,
+    entries: list[tuple[tuple[str, ...], str, str, str, str]],
+    label_names: tuple[str, ...],
+    group_cols: list[str],
+) -> DataFrame:
+    """One row per entry from the moments: _n rows, _v<i> of column i, _c<i>_<j> of columns i < j."""
+    index = {c: i for i, c in enumerate(dict.fromkeys(c for e in entries for c in (e[3], e[4])))}
 
     def entry(a: str, b: str) -> str:
         i, j = index[a], index[b]
@@ -62,9 +73,9 @@ def pearson_entries(
     return moments.select(*group_cols, F.expr(f"inline(array({cells}))"))
 
 
-def _pearson_rows(df: DataFrame, cols: list[str], names: list[str], group_cols: list[str]) -> DataFrame:
-    entries = [((), names[i], names[j], cols[i], cols[j]) for i in range(len(cols)) for j in range(len(cols))]
-    return pearson_entries(df, entries, (), group_cols)
+def _all_pairs(cols: list[str], names: list[str]) -> list[tuple[tuple[str, ...], str, str, str, str]]:
+    named = list(zip(names, cols))
+    return [((), name_a, name_b, a, b) for name_a, a in named for name_b, b in named]
 
 
 def grouped_average_ranks(df: DataFrame, cols: list[str], group_cols: list[str]) -> DataFrame:
@@ -82,34 +93,72 @@ def grouped_average_ranks(df: DataFrame, cols: list[str], group_cols: list[str])
     return df.withColumns(out)
 
 
-def global_average_rank(df: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Adds ``out``: the rank of ``col`` over the whole table, ties sharing their mean rank.
+def _centred_ranks(counts: DataFrame, parts: int) -> DataFrame:
+    """(i, value, r): how far each value's rank in column i is from the middle one, ties sharing their mean.
 
-    Rank of v = (rows with a smaller value) + (rows equal to v + 1) / 2. The
-    frequency table has one row per distinct value, so it has no hot key; it
-    is range-partitioned by value, summed within each range partition, and
-    the partition totals (one row per partition) give each range its offset.
+    ``counts`` (i, value, n) has one row per distinct value. It is
+    range-partitioned by column and value and summed within each partition; the
+    partition totals (one row each) give every partition its offset.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    freq = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     ranged = cut_lineage(
-        freq.repartitionByRange(parts, col).withColumn("_part", F.spark_partition_id())
+        counts.repartitionByRange(parts, "i", "value").withColumn("part", F.spark_partition_id())
+    )
+    before = Window.orderBy("i", "value").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("before", F.coalesce(F.sum("n").over(before.partitionBy("part")), F.lit(0)))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("part")
+        .agg(F.sum("n").alias("total"))
+        .select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    )
+    rows = ranged.where(F.col("i") == 0).agg(F.sum("n").alias("rows"))
+    # Every column has the same number of rows, so those of earlier columns are known.
+    rank = F.col("offset") + F.col("before") - F.col("i") * F.col("rows") + (F.col("n") + 1) / 2.0
+    return (
+        local.join(F.broadcast(offsets), "part")
+        .crossJoin(F.broadcast(rows))
+        .select("i", "value", (rank - (F.col("rows") + 1) / 2.0).alias("r"))
+    )
+
+
+def _rank_correlations(df: DataFrame, cols: list[str], names: list[str]) -> DataFrame:
+    """Spearman coefficients of all column pairs over a whole table.
+
+    The rows are only counted, once, by the values of each pair of columns;
+    ranks and moments then come from these counts. So a value that many rows
+    share is one row here, and the table itself is never joined.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    values = F.array(
+        *(
+            F.struct(
+                F.lit(i).alias("i"),
+                F.lit(j).alias("j"),
+                F.col(cols[i]).cast("double").alias("a"),
+                F.col(cols[j]).cast("double").alias("b"),
+            )
+            for i, j in pairs
+        )
     )
-    within = Window.partitionBy("_part").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_tot"))
-    # One row per partition: a single ordered window over it is small by construction.
-    offsets = totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    counts = cut_lineage(
+        df.select(F.explode(values).alias("p"))
+        .groupBy("p.i", "p.j", "p.a", "p.b")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    ranks = local.join(F.broadcast(offsets), "_part").select(
-        col, (F.col("_offset") + F.col("_before") + (F.col("_n") + 1) / 2.0).alias(out)
+    own = counts.where(F.col("i") == F.col("j"))
+    ranks = cut_lineage(_centred_ranks(own.select("i", F.col("a").alias("value"), "n"), parts))
+    ranked = counts.join(ranks.toDF("i", "a", "ra"), ["i", "a"]).join(ranks.toDF("j", "b", "rb"), ["j", "b"])
+    product = F.col("n") * F.col("ra") * F.col("rb")
+
+    def at(i: int, j: int):
+        return (F.col("i") == i) & (F.col("j") == j)
+
+    moments = ranked.agg(
+        F.sum(F.when(at(0, 0), F.col("n"))).alias("_n"),
+        *(F.sum(F.when(at(i, j), product)).alias(f"_v{i}" if i == j else f"_c{i}_{j}") for i, j in pairs),
     )
-    return df.join(ranks, col)
+    return _coefficients(moments, _all_pairs(cols, names), (), [])
 
 
 def correlation_matrix(
@@ -128,16 +177,13 @@ def correlation_matrix(
     names = names or cols
     data = df.select(*group_cols, *cols).dropna(subset=cols)
     if method == "pearson":
-        return _pearson_rows(data, cols, names, group_cols)
+        return pearson_entries(data, _all_pairs(cols, names), (), group_cols)
     if method != "spearman":
         raise ValueError(f"unknown method {method}")
-    if group_cols:
-        ranked = grouped_average_ranks(data, cols, group_cols)
-    else:
-        ranked = data
-        for c in cols:
-            ranked = global_average_rank(ranked, c, f"_r_{c}")
-    return _pearson_rows(ranked, [f"_r_{c}" for c in cols], names, group_cols)
+    if not group_cols:
+        return _rank_correlations(data, cols, names)
+    ranked = grouped_average_ranks(data, cols, group_cols)
+    return pearson_entries(ranked, _all_pairs([f"_r_{c}" for c in cols], names), (), group_cols)
 
 
 def kernel_density(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.counts import parse_count
 from panelkit.functions.dates import day_columns
+from panelkit.functions.measures import per_capita
 from panelkit.operators.aggregates import country_dimension as _country_dimension
 from panelkit.operators.reshape import series_cells
 from panelkit.session import workspace
@@ -259,3 +260,50 @@ def population_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("_has_province") == 1)
         .drop("_has_province")
     )
+
+
+def double_reported_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-days that a series reports both as a whole and by province, so the panel counts them twice."""
+    whole = F.col("Province").isNull()
+    return (
+        landed_cells(spark, data_dir)
+        .where(F.col("source").isin(*schemas.LOCAL_SERIES))
+        .groupBy("source", "Country", "Date")
+        .agg(
+            F.sum(F.when(whole, F.col("value"))).alias("country_value"),
+            F.sum(F.when(~whole, F.col("value"))).alias("province_value"),
+        )
+        .dropna(subset=["country_value", "province_value"])
+        .withColumn("gap", F.col("province_value") - F.col("country_value"))
+    )
+
+
+def province_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel by province, for those that both a series and the lookup name, with counts per 1,000 people."""
+    counts = (
+        landed_cells(spark, data_dir)
+        .where(F.col("source").isin(*schemas.LOCAL_SERIES) & F.col("value").isNotNull())
+        .groupBy("Province", "Country", "Date")
+        .agg(
+            *[
+                F.sum(F.when(F.col("source") == t, F.col("value"))).alias(m)
+                for t, m in schemas.SERIES_MEASURE.items()
+            ]
+        )
+    )
+    provinces = (
+        readers.read_place_lookup(spark, data_dir)
+        .where(F.col("Province_State").isNotNull() & F.col("Admin2").isNull())
+        .groupBy(F.col("Province_State").alias("Province"), F.col("Country_Region").alias("Country"))
+        .agg(
+            F.min("iso2").alias("CC"),
+            F.sum("Population").alias("Population"),
+            F.avg("Lat").alias("Lat"),
+            F.avg("Long_").alias("Long"),
+        )
+    )
+    return counts.join(provinces, ["Province", "Country"]).select(
+        "CC", "Country", "Province", "Date", "Confirmed", "Deaths", "Recovered", "Population", "Lat", "Long",
+        per_capita("Confirmed", "Population").alias("NumInfectionsPer1000"),
+        per_capita("Deaths", "Population").alias("NumDeathsPer1000"),
+    )

@@ -127,3 +127,31 @@ SERIES_QUALITY_REPORT = f"""WITH {CELLS_CTE}
 UNION ALL {_quality("death_series", 420)}
 UNION ALL {_quality("recovered_series", 420)}
 UNION ALL {_quality("who_series", 210)}"""
+
+
+DOUBLE_REPORTED_COUNTRIES = f"""WITH {CELLS_CTE},
+sides AS (
+  SELECT source, Country, Date, CAST(sum(value) FILTER (WHERE Province IS NULL) AS BIGINT) AS country_value,
+         CAST(sum(value) FILTER (WHERE Province IS NOT NULL) AS BIGINT) AS province_value
+  FROM cells WHERE source <> 'who_series' GROUP BY source, Country, Date
+)
+SELECT *, province_value - country_value AS gap FROM sides
+WHERE country_value IS NOT NULL AND province_value IS NOT NULL"""
+
+PROVINCE_PANEL = f"""WITH {CELLS_CTE},
+counts AS (
+  SELECT Province, Country, Date,
+         CAST(sum(value) FILTER (WHERE source = 'confirmed_series') AS BIGINT) AS Confirmed,
+         CAST(sum(value) FILTER (WHERE source = 'death_series') AS BIGINT) AS Deaths,
+         CAST(sum(value) FILTER (WHERE source = 'recovered_series') AS BIGINT) AS Recovered
+  FROM cells WHERE source <> 'who_series' AND value IS NOT NULL GROUP BY Province, Country, Date
+),
+provinces AS (
+  SELECT Province_State AS Province, Country_Region AS Country, min(iso2) AS CC,
+         CAST(sum(Population) AS BIGINT) AS Population, avg(Lat) AS Lat, avg(Long_) AS Long
+  FROM place_lookup WHERE Province_State IS NOT NULL AND Admin2 IS NULL GROUP BY ALL
+)
+SELECT CC, Country, Province, Date, Confirmed, Deaths, Recovered, Population, Lat, Long,
+       CASE WHEN Population > 0 THEN CAST(Confirmed AS DOUBLE) * 1000 / Population END AS NumInfectionsPer1000,
+       CASE WHEN Population > 0 THEN CAST(Deaths AS DOUBLE) * 1000 / Population END AS NumDeathsPer1000
+FROM counts JOIN provinces USING (Province, Country)"""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.models import (
+    expanding_backtest,
     fold_column,
     hash_split,
     least_squares,
@@ -73,6 +74,12 @@ def mobility_poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return poisson_regression(rows, FEATURES, "label", ["Country"], min_rows=4)
 
 
+def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and month: the error of a line fitted on all earlier months, and of their plain mean."""
+    rows = regression_rows(spark, data_dir, None).withColumn("month", F.trunc("Date", "month"))
+    return expanding_backtest(rows, FEATURES, "label", "Country", "month")
+
+
 def holdout_predictions(
     spark: SparkSession, data_dir: str, country: str | None = DEFAULT_COUNTRY, seed: int = SEED
 ) -> DataFrame:

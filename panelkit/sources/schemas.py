@@ -68,8 +68,16 @@ WHO_SERIES_IDS = T.StructType(
     ]
 )
 
+PLACE_SERIES_IDS = T.StructType(
+    [
+        T.StructField("UID", T.LongType(), False),
+        T.StructField("Combined_Key", T.StringType(), False),
+    ]
+)
+
 LOCAL_SERIES = ("confirmed_series", "death_series", "recovered_series")
 WHO_SERIES = "who_series"
+PLACE_SERIES = "place_confirmed_series"
 ALL_SERIES = LOCAL_SERIES + (WHO_SERIES,)
 
 # Which panel counter each local series feeds.
@@ -81,7 +89,7 @@ SERIES_MEASURE = {
 
 
 def series_ids(table: str) -> T.StructType:
-    return WHO_SERIES_IDS if table == WHO_SERIES else LOCAL_SERIES_IDS
+    return {WHO_SERIES: WHO_SERIES_IDS, PLACE_SERIES: PLACE_SERIES_IDS}.get(table, LOCAL_SERIES_IDS)
 
 
 def province_column(table: str) -> str:

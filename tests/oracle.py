@@ -9,6 +9,7 @@ import duckdb
 
 RAW_TABLES = [
     "place_lookup", "confirmed_series", "death_series", "recovered_series", "who_series", "mobility_report",
+    "place_confirmed_series",
 ]
 
 

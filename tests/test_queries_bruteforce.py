@@ -6,13 +6,15 @@ answer directly (NumPy solves, breadth-first search, pandas ranks).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
 
-from panelkit.plans import correlation, mobility, places, prediction, proximity
+from panelkit.plans import correlation, mobility, place_cases, places, prediction, proximity
+from panelkit.sources.readers import read_place_lookup
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -194,3 +196,60 @@ def test_tuning_marks_the_least_rmse(spark, data_dir):
     for model, part in table.groupby("model"):
         assert part.best.sum() == 1
         assert part[part.best].mean_rmse.iloc[0] == part.mean_rmse.min()
+
+
+def test_outbreak_clusters_match_flood_fill(spark, data_dir):
+    people = {r.UID: r.Population for r in read_place_lookup(spark, data_dir).collect()}
+    level = {}
+    for r in sorted(place_cases.place_counts(spark, data_dir).collect(), key=lambda r: r.Date):
+        level[r.Date - dt.timedelta(r.Date.weekday()), r.UID] = r.value
+    hot = {}
+    for (week, uid), count in level.items():
+        before = level.get((week - dt.timedelta(7), uid))
+        if before is not None and (people.get(uid) or 0) > 0 and (count - before) * 1000 / people[uid] >= 1:
+            hot[week, uid] = count - before
+    near = defaultdict(list)
+    for r in places.place_distance_pairs(spark, data_dir).collect():
+        near[r.UID1].append(r.UID2)
+    want, seen = {}, set()
+    for start in sorted(hot):
+        if start in seen:
+            continue
+        week, group, queue = start[0], [], [start]
+        seen.add(start)
+        while queue:
+            at = queue.pop()
+            group.append(at)
+            for other in near[at[1]]:
+                if (week, other) in hot and (week, other) not in seen:
+                    seen.add((week, other))
+                    queue.append((week, other))
+        want[start] = (len(group), sum(map(hot.get, group)), sum(people[uid] for _, uid in group))
+    got = place_cases.outbreak_clusters(spark, data_dir).collect()
+    assert len(got) == len(want)
+    assert {(r.week, r.cluster): (r.places, r.new_cases, r.Population) for r in got} == want
+
+
+def test_backtest_matches_lstsq_on_earlier_months(spark, data_dir):
+    f = _features(spark, data_dir)
+    f = f[f.Confirmed_change >= 0]
+    f = f.assign(month=[d.replace(day=1) for d in f.Date])
+    got = {(r.Country, r.month): r for r in prediction.prediction_backtest(spark, data_dir).collect()}
+    count = 0
+    for country, rows in f.groupby("Country"):
+        for month, tested in rows.groupby("month"):
+            past = rows[rows.month < month]
+            x = np.column_stack([np.ones(len(past)), past[prediction.FEATURES].to_numpy(float)])
+            if len(past) < 4 or np.linalg.matrix_rank(x) < 4:
+                assert (country, month) not in got
+                continue
+            count += 1
+            coef = np.linalg.lstsq(x, past.Confirmed_change.to_numpy(float), rcond=None)[0]
+            xt = np.column_stack([np.ones(len(tested)), tested[prediction.FEATURES].to_numpy(float)])
+            y = tested.Confirmed_change.to_numpy(float)
+            r = got[country, month]
+            assert (r.n_train, r.n_test) == (len(past), len(tested))
+            assert r.mae == pytest.approx(np.abs(y - xt @ coef).mean(), rel=1e-5, abs=2e-6)
+            assert r.baseline_mae == pytest.approx(np.abs(y - past.Confirmed_change.mean()).mean())
+            assert (r.r2 is None) == (y.min() == y.max())
+    assert len(got) == count
