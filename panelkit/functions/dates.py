@@ -38,6 +38,12 @@ def day_column_name(day: dt.date) -> str:
     return f"d_{day.month}_{day.day}_{day.year % 100:02d}"
 
 
+def column_from_header(header: str) -> str:
+    """The column name for a header of the published files: ``1/22/20`` is d_1_22_20, ``A/B c`` is A_B_c."""
+    name = re.sub(r"[/ ]", "_", header)
+    return f"d_{name}" if day_column_date(f"d_{name}") else name
+
+
 def parse_us_date(col: Column | str, formats: tuple[str, ...] = ("M/d/yy", "yyyy-MM-dd")) -> Column:
     """Parse unpadded US (``1/2/20``) or ISO date text; NULL when no format fits.
 

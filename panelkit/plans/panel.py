@@ -118,6 +118,13 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace(spark).store(built, "master_table", scope=data_dir)
 
 
+def master_table_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Build the panel from the published CSV files below ``csv_dir`` and store it as the newest version."""
+    series = {t: readers.read_source_csv(spark, csv_dir, t) for t in schemas.ALL_SERIES}
+    built = build_master_table(series, readers.read_source_csv(spark, csv_dir, "place_lookup"))
+    return workspace(spark).store(built, "master_table", scope=csv_dir)
+
+
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel of this session for ``data_dir``, built on first use."""
     stored = workspace(spark).current("master_table", scope=data_dir)

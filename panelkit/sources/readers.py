@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from panelkit.functions.dates import day_column_date
+from panelkit.functions.dates import column_from_header, day_column_date
 from panelkit.sources import schemas
 
 
@@ -71,19 +71,29 @@ def read_all_series(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_series(spark, data_dir, t) for t in schemas.ALL_SERIES}
 
 
+#: Quotes are doubled, outer spaces kept, and an empty string is quoted while NULL is not.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+#: Reading replaces a missing value by this before it becomes NULL; a quoted empty string stays.
+_CSV_NULL = "\0"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a header CSV file or folder, dropping malformed rows.
+    """Read a header CSV file or folder, dropping rows with too many or too few fields.
 
-    Without a schema every column is a string. Column pruning of the CSV parser
-    is switched off for the session (the setting is read when a query runs), so
-    which rows count as malformed does not depend on the columns a later query
-    happens to select.
+    Without a schema every column is a string. All columns are parsed, however
+    few a query selects, so the same rows are dropped in every query. Values may
+    hold line breaks, so each file is read by one task; large tables should
+    come as many files.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    reader = spark.read.option("header", True).option("mode", "DROPMALFORMED")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    reader = spark.read.options(
+        **_CSV, mode="DROPMALFORMED", columnPruning=False, multiLine=True, nullValue=_CSV_NULL
+    )
+    return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -93,4 +103,22 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     task and is meant only for small exports.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**_CSV).csv(path)
+
+
+def read_source_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read ``<folder>/<table>.csv`` with the headers of the published files.
+
+    ``Province/State`` becomes Province_State and the day ``1/22/20`` becomes
+    d_1_22_20; ids have their declared types and days stay text.
+    """
+    path = f"{folder.rstrip('/')}/{table}.csv"
+    declared = schemas.PLACE_LOOKUP if table == "place_lookup" else schemas.series_ids(table)
+    types = {f.name: f.dataType for f in declared.fields}
+    header = csv_scan(spark, path).columns
+    names = [column_from_header(name) for name in header]
+    missing = types.keys() - set(names)
+    if missing:
+        raise ValueError(f"{path}: missing column {', '.join(sorted(missing))}")
+    schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
+    return csv_scan(spark, path, schema)
