@@ -77,7 +77,7 @@ class NoticeIndex:
 
     def best(self, passage: str) -> tuple[float, str] | None:
         """(Dice coefficient, name) of the notice most like a passage, ties to the first name."""
-        if not self.least <= passage.count(" ") + 1:
+        if len(passage) < 2 * self.least - 1:  # n words take at least 2n - 1 characters
             return None
         pairs = word_pairs(passage)
         if not self.least <= len(pairs) <= self.most:

@@ -54,7 +54,7 @@ def test_topics(spark):
 def test_license_notices(spark):
     noise = "Some words before.\n"
     rows = [(i, f"{noise}{texts[-1]}\nand after", name) for i, (name, texts) in enumerate(NOTICES.items())]
-    rows += [(50, noise + "Licensed  under the APACHE license version 2.0", "Apache-2.0"), (51, "licensed", None), (52, None, None), (53, "", None), (None, "no notice here at all", None)]
+    rows += [(50, noise + "Licensed  under the APACHE license version 2.0", "Apache-2.0"), (51, "licensed", None), (55, noise + "Licensed\tunder\tthe\tApache\tLicense,\tVersion\t2.0", "Apache-2.0"), (52, None, None), (53, "", None), (None, "no notice here at all", None)]
     long_one = NOTICES["MIT"][1].split()
     rows += [(54, "x\n\n" + "\n".join(" ".join(long_one[k : k + 6]) for k in range(0, len(long_one), 6)) + "\n\ny", "MIT")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
