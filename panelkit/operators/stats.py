@@ -48,29 +48,34 @@ def _coefficients(
     label_names: tuple[str, ...],
     group_cols: list[str],
 ) -> DataFrame:
-    """One row per entry from the moments: _n rows, _v<i> of column i, _c<i>_<j> of columns i < j."""
-    index = {c: i for i, c in enumerate(dict.fromkeys(c for e in entries for c in (e[3], e[4])))}
+    """One row per entry from the moments: _n rows, _v<i> of column i, _c<i>_<j> of columns i < j.
 
-    def entry(a: str, b: str) -> str:
-        i, j = index[a], index[b]
-        defined = f"_n >= 2 AND _v{i} > 0 AND _v{j} > 0"
-        if i == j:
-            return f"CASE WHEN {defined} THEN CAST(1.0 AS DOUBLE) END"
-        lo, hi = min(i, j), max(i, j)
-        return f"CASE WHEN {defined} THEN _c{lo}_{hi} / sqrt(_v{i} * _v{j}) END"
-
-    def text(v: str) -> str:
-        return "'" + v.replace("'", "''") + "'"
-
-    # The output cells are one SQL expression: building them column by column
-    # would cost a driver round trip per literal.
-    cells = ", ".join(
-        "named_struct("
-        + "".join(f"{text(n)}, {text(v)}, " for n, v in zip(label_names, labels))
-        + f"'col_a', {text(name_a)}, 'col_b', {text(name_b)}, 'corr', {entry(col_a, col_b)})"
+    Each distinct pair of columns becomes a row with its coefficient; a small
+    table with one row per entry then names it, once or several times.
+    """
+    index = {c: i for i, c in enumerate(dict.fromkeys(c for e in entries for c in (e[3], e[4])))}
+    labelled = [
+        (*sorted((index[col_a], index[col_b])), *labels, name_a, name_b)
         for labels, name_a, name_b, col_a, col_b in entries
+    ]
+    texts = [*label_names, "col_a", "col_b"]
+    names = moments.sparkSession.createDataFrame(
+        labelled, ", ".join(["_i int", "_j int", *(f"{t} string" for t in texts)])
+    )
+    # One SQL expression: building it column by column would cost a driver
+    # round trip per literal.
+    pairs = ", ".join(
+        f"named_struct('_i', {i}, '_j', {j}, '_c', {f'_v{i}' if i == j else f'_c{i}_{j}'})"
+        for i, j in sorted({row[:2] for row in labelled})
+    )
+    variances = F.array(*(f"_v{i}" for i in range(len(index))))
+    rows = moments.select(*group_cols, "_n", variances.alias("_v"), F.expr(f"inline(array({pairs}))"))
+    var_i, var_j = F.get("_v", F.col("_i")), F.get("_v", F.col("_j"))
+    corr = F.when(F.col("_i") == F.col("_j"), 1.0).otherwise(F.col("_c") / F.sqrt(var_i * var_j))
+    defined = (F.col("_n") >= 2) & (var_i > 0) & (var_j > 0)
+    return rows.join(F.broadcast(names), ["_i", "_j"]).select(
+        *group_cols, *texts, F.when(defined, corr).alias("corr")
     )
-    return moments.select(*group_cols, F.expr(f"inline(array({cells}))"))
 
 
 def _all_pairs(cols: list[str], names: list[str]) -> list[tuple[tuple[str, ...], str, str, str, str]]:

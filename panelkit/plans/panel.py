@@ -105,28 +105,32 @@ def build_master_table(series: dict[str, DataFrame], lookup: DataFrame) -> DataF
     return master_from_cells(land_series(series), lookup)
 
 
-def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the panel from the raw tables and store it as the newest version.
+def publish_panel(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the newest panel of ``data_dir``, which all later jobs read.
 
     Tables that other jobs derived from an earlier panel or earlier series are
     out of date from then on and are built again when next needed.
     """
+    workspace(spark).forget(data_dir)
+    return workspace(spark).store(rows, "master_table", scope=data_dir)
+
+
+def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the panel from the raw tables and publish it as the newest version."""
     cells = land_series(readers.read_all_series(spark, data_dir))
     lookup = readers.read_place_lookup(spark, data_dir)
-    built = master_from_cells(cells, lookup)
-    workspace(spark).forget(data_dir)
-    return workspace(spark).store(built, "master_table", scope=data_dir)
+    return publish_panel(spark, data_dir, master_from_cells(cells, lookup))
 
 
 def master_table_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Build the panel from the published CSV files below ``csv_dir`` and store it as the newest version."""
     series = {t: readers.read_source_csv(spark, csv_dir, t) for t in schemas.ALL_SERIES}
     built = build_master_table(series, readers.read_source_csv(spark, csv_dir, "place_lookup"))
-    return workspace(spark).store(built, "master_table", scope=csv_dir)
+    return publish_panel(spark, csv_dir, built)
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored panel of this session for ``data_dir``, built on first use."""
+    """The stored panel for ``data_dir``, built on first use."""
     stored = workspace(spark).current("master_table", scope=data_dir)
     return stored if stored is not None else master_table(spark, data_dir)
 

@@ -15,7 +15,9 @@ import time
 import uuid
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict[str, "Workspace"] = {}
@@ -49,6 +51,10 @@ class Workspace:
     Each stored table version goes to a new sub-folder, so writing never removes
     earlier data; the workspace remembers the newest version of every name and
     registers it as a temporary view of that name.
+
+    If the session sets ``spark.panelkit.tables.dir``, stored tables and the
+    record of their versions go there instead, and later applications with the
+    same setting go on from them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,21 +62,45 @@ class Workspace:
         self.root = root
         self._current: dict[tuple[str, str], str] = {}
 
-    def new_path(self, kind: str, name: str) -> str:
+    def new_path(self, kind: str, name: str, root: str | None = None) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{kind}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{root or self.root}/{kind}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def _lasting(self) -> str | None:
+        return self.spark.conf.get("spark.panelkit.tables.dir", None)
+
+    def _record(self, scope: str, name: str | None, path: str | None) -> None:
+        """Note a new version of a table or, without a name, that all tables of the scope are out of date."""
+        entry = {"scope": scope, "name": name, "path": path}
+        row = self.spark.range(1).select(*(F.lit(v).cast("string").alias(k) for k, v in entry.items()))
+        row.write.parquet(f"{self._lasting()}/versions/at={time.time_ns()}")
+
+    def _recorded(self, scope: str, name: str) -> str | None:
+        """Path of the newest recorded version, or None if there is none or it is out of date."""
+        versions = self.spark.read.schema("scope string, name string, path string, at long")
+        try:
+            rows = versions.parquet(f"{self._lasting()}/versions")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        version = (F.col("scope") == scope) & (F.col("name") == name)
+        outdated = (F.col("scope") == scope.split("|")[0]) & F.col("name").isNull()
+        return rows.where(version | outdated).agg(F.max_by("path", "at")).first()[0]
 
     def store(
         self, df: DataFrame, name: str, scope: str = "", partition_by: list[str] | None = None
     ) -> DataFrame:
         """Write ``df`` as the newest version of table ``name`` and return it read back."""
-        path = self.new_path("tables", name)
+        path = self.new_path("tables", name, self._lasting())
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         stored = self.spark.read.parquet(path)
         self._current[(scope, name)] = path
+        if self._lasting():
+            self._record(scope, name, path)
         stored.createOrReplaceTempView(name)
         return stored
 
@@ -78,10 +108,12 @@ class Workspace:
         """Treat every table derived from ``scope`` as out of date; nothing is removed."""
         for key in [k for k in self._current if k[0].split("|")[0] == scope]:
             del self._current[key]
+        if self._lasting():
+            self._record(scope, None, None)
 
     def current(self, name: str, scope: str = "") -> DataFrame | None:
-        """Newest stored version of ``name`` in this session, or None."""
-        path = self._current.get((scope, name))
+        """Newest stored version of ``name``, or None."""
+        path = self._recorded(scope, name) if self._lasting() else self._current.get((scope, name))
         return None if path is None else self.spark.read.parquet(path)
 
 
