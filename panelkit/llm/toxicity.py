@@ -141,15 +141,13 @@ def train(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_rows: int = 20_000,
     calibration_rows: int = 4000,
 ) -> ToxicityModel:
     """Count all of ``docs``, by class where ``labels`` has a 0 or 1, and calibrate the scores.
 
-    All documents add to the shared counts. At most ``max_rows`` labelled ones,
-    chosen by a hash of their id, add to those of their class, so labels reach
-    the documents without moving any text. At most ``calibration_rows`` others
-    turn log-likelihoods into probabilities. Rows
+    All documents add to the shared counts. A fifth of the labelled ones stays
+    out of the class counts; at most ``calibration_rows`` of them turn
+    log-likelihoods into probabilities. Rows
     with a null id or label only add to the shared counts. Without labels of
     both classes every text scores the share of toxic rows (0 without rows).
     The model that comes to the driver has at most ``2**BITS`` numbers.
@@ -161,8 +159,7 @@ def train(
         .withColumn("spare", F.pmod(F.xxhash64("key"), F.lit(5)) == 0)
     )
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("body"))
-    learned = known.where(~F.col("spare")).orderBy(F.xxhash64("key"), "key").limit(max_rows)
-    counts = store_step(count_ngrams(texts.join(F.broadcast(learned), "key", "left")))
+    counts = store_step(count_ngrams(texts.join(known.where(~F.col("spare")), "key", "left")))
     table = log_ratios(counts).toArrow()
     ratios = np.zeros(1 << BITS, np.float32)
     ratios[table["gram"].to_numpy()] = table["ratio"].to_numpy()

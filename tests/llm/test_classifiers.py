@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from panelkit.llm import language, quality, toxicity
 from panelkit.llm.text import char_blocks, id_remainder, ngram_hashes
 
@@ -60,6 +62,16 @@ def test_without_labels_or_documents(corpus, module):
         assert len(scores) == 1 and 0 <= scores.pop() <= 1
 
 
+def test_every_labelled_text_is_counted(spark):
+    # Invented insults: "blarg" stands only in texts whose ids have the largest hashes.
+    rows = spark.range(40_000).withColumn("late", F.xxhash64("id") > 1 << 62)
+    insult = F.when(F.col("late"), "blarg blarg").when(F.col("id") % 5 == 0, "zonk zonk")
+    docs = rows.select(F.col("id").alias("doc_id"), F.coalesce(insult, F.lit("river stone")).alias("text"))
+    labels = docs.select("doc_id", (F.col("text") != "river stone").cast("int").alias("toxic"))
+    early, late = toxicity.train(docs, labels).evidence(["zonk zonk zonk", "blarg blarg blarg"])[:, 0]
+    assert early > 1 and late > 1
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(5)
     rows = [(i, sentences(rng, WORDS[k], 12), k, 0) for i in range(150) for k in WORDS]
