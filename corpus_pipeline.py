@@ -18,9 +18,13 @@ from panelkit.sources.readers import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labelled ones, accepts."""
+    """Documents that the quality classifier, trained on the labelled ones, accepts.
+
+    Each row gets a ``row_key`` of its own, as ids can be null or repeated.
+    """
     labels = quality.learnable(spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.where(quality.train(docs, labels).score("text") >= 0.7)
+    good = docs.where(quality.train(docs, labels).score("text") >= 0.7)
+    return good.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +34,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    others = simhash.near_duplicates(docs).where(F.col("id") != F.col("component")).select("id")
-    return docs.join(others, docs["doc_id"] == others["id"], "left_anti")
+    """The row with the smallest (doc_id, row_key) of each near-duplicate group, null ids last.
+
+    ``docs`` must be stored, so that the keys of its rows stay the same.
+    """
+    groups = simhash.near_duplicates(docs, "row_key").select(F.col("id").alias("row_key"), "component")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = docs.select("doc_id", "row_key").join(groups, "row_key").groupBy("component").agg(F.min(rank).alias("first"))
+    return docs.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
