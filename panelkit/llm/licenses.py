@@ -1,17 +1,18 @@
 """License notices in texts, found by their likeness to known notices.
 
-Each line and each paragraph of a text is compared with every notice by the
-Dice coefficient of their sets of word pairs. A passage can only reach the
-threshold if it has about as many word pairs as the notice, and at least one in
-common with it; all other notices are skipped.
+Passages of a text are compared with notices by the Dice coefficient of their
+sets of word pairs. A window slides over the words, wherever lines and
+paragraphs end, so a notice is found inside a longer passage too. Only notices
+that share enough word pairs with the whole text are looked for.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,48 +64,79 @@ def word_pairs(passage: str) -> frozenset[tuple[str, str]]:
 
 
 class NoticeIndex:
+    """Notices by word pair. ``threshold``: the Dice coefficient from which a passage counts as a notice."""
+
     def __init__(self, notices: dict[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
-        self.notices = [(name, word_pairs(text)) for name, texts in notices.items() for text in texts]
-        self.by_pair = defaultdict(set)
-        for number, (_, pairs) in enumerate(self.notices):
-            for pair in pairs:
-                self.by_pair[pair].add(number)
-        sizes = [len(pairs) for _, pairs in self.notices]
-        #: A passage with fewer or more word pairs is like no notice.
-        self.least = min(sizes, default=1) * threshold / (2 - threshold)
-        self.most = max(sizes, default=0) * (2 - threshold) / threshold
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """(Dice coefficient, name) of the notice most like a passage, ties to the first name."""
-        if len(passage) < 2 * self.least - 1:  # n words take at least 2n - 1 characters
-            return None
-        pairs = word_pairs(passage)
-        if not self.least <= len(pairs) <= self.most:
-            return None
-        found = []
-        for number in {n for pair in pairs & self.by_pair.keys() for n in self.by_pair[pair]}:
-            name, other = self.notices[number]
-            dice = 2 * len(pairs & other) / (len(pairs) + len(other))
-            if dice >= self.threshold:
-                found.append((-dice, name))
-        return (-min(found)[0], min(found)[1]) if found else None
+        known = [(name, text, word_pairs(text)) for name, texts in notices.items() for text in texts]
+        known = [k for k in known if k[2]]
+        self.names = [name for name, _, _ in known]
+        self.sizes = np.array([len(pairs) for _, _, pairs in known], np.int64)
+        #: Word pairs that a passage must share with each notice, and the most that it can span.
+        self.least = self.sizes * threshold / (2 - threshold) - 1e-9
+        self.reach = [2 * len(_WORD.findall(text)) for _, text, _ in known]
+        words = sorted({word for _, _, pairs in known for pair in pairs for word in pair} | {""})
+        self.words = {word: number for number, word in enumerate(words)}
+        coded = [[self._code(*map(self.words.get, pair)) for pair in pairs] for _, _, pairs in known]
+        self.codes = np.unique(np.array([c for codes in coded for c in codes], np.int64))
+        self.member = np.zeros((len(self.codes), len(known)), bool)
+        for number, codes in enumerate(coded):
+            self.member[np.searchsorted(self.codes, codes), number] = True
+        self.single = {text: name for name, _, pairs in known for text, after in pairs if not after}
+
+    def _code(self, first, second):
+        return first * len(self.words) + second
+
+    def passages(self, words: list[str]) -> Iterator[tuple[int, float, str, int, int]]:
+        """(shared pairs, Dice coefficient, name, first word, end) of the passages that are like a notice.
+
+        The best passage begins where a run of shared pairs begins, as each
+        shared pair before it would add to its likeness.
+        """
+        yield from ((1, 1.0, self.single[w], i, i + 1) for i, w in enumerate(words) if w in self.single)
+        if len(words) < 2 or not len(self.codes):
+            return
+        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+        codes = self._code(ids[at], ids[at + 1])
+        row = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        same = self.codes[row] == codes
+        at, row = at[same], row[same]
+        likely = np.flatnonzero(self.member[np.unique(row)].sum(0) >= self.least)
+        if not len(likely):
+            return
+        last: dict[tuple[str, str], int] = {}
+        before = np.empty(len(words) - 1, np.int64)  # where each pair stood last
+        for i, pair in enumerate(zip(words, words[1:], strict=False)):
+            before[i] = last.get(pair, -1)
+            last[pair] = i
+        for number in likely.tolist():
+            shared = np.zeros(len(before) + 1, bool)
+            shared[at[self.member[row, number]] + 1] = True
+            starts = np.flatnonzero(shared[1:] & ~shared[:-1])
+            total, reach = np.cumsum(shared), self.reach[number]
+            ahead = total[np.minimum(starts + reach, len(before))] - total[starts]
+            for i in starts[ahead >= self.least[number]].tolist():
+                new = before[i : i + reach] < i
+                common = np.cumsum(new & shared[i + 1 : i + 1 + reach])
+                dice = 2 * common / (np.cumsum(new) + self.sizes[number])
+                k = int(dice.argmax())
+                if dice[k] >= self.threshold:
+                    yield int(common[k]), float(dice[k]), self.names[number], i, i + k + 2
 
     def scan(self, text: str | None) -> dict[str, float]:
-        """Largest Dice coefficient by license over all lines and paragraphs of a text."""
+        """Largest Dice coefficient of each license that a text names.
+
+        Where notices are alike, a passage counts for the one with which it
+        shares most; without a version, for the newest.
+        """
+        words = _WORD.findall((text or "").lower())
         found: dict[str, float] = {}
-        lines = (text or "").splitlines()
-        passages = list(lines)
-        start = 0
-        for end in range(len(lines) + 1):
-            if end == len(lines) or not lines[end].strip():
-                if end - start > 1:
-                    passages.append(" ".join(lines[start:end]))
-                start = end + 1
-        for passage in passages:
-            match = self.best(passage)
-            if match:
-                found[match[1]] = max(match[0], found.get(match[1], 0.0))
+        taken = np.zeros(len(words), bool)
+        for _, dice, name, start, end in sorted(self.passages(words), reverse=True):
+            if 2 * taken[start:end].sum() <= end - start:
+                taken[start:end] = True
+                found[name] = max(dice, found.get(name, 0.0))
         return found
 
 
@@ -119,10 +151,11 @@ def license_matches(
 
     Repeated rows are scanned each; null ids stay null.
     """
-    known = NOTICES if notices is None else notices
+    known = NoticeIndex(NOTICES if notices is None else notices, threshold)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = NoticeIndex(known, threshold)
+        index = shared.value
         for rows in batches:
             found = [
                 (key, name, dice)

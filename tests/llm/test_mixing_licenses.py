@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm.licenses import NOTICES, license_matches, word_pairs
+from panelkit.llm.licenses import NOTICES, NoticeIndex, license_matches, word_pairs
 from panelkit.llm.mixing import TOPICS, flattened_targets, mix, rake, topic_of
 
 CELLS = [("a", "en", "x", 900), ("a", "de", "x", 50), ("b", "en", "y", 30), ("b", "de", "x", 5), ("c", "en", "x", 10), ("c", "de", "y", 7)]
@@ -62,3 +62,14 @@ def test_license_notices(spark):
     assert found == sorted(((r[0], r[2]) for r in rows), key=str)
     assert word_pairs("One") == {("one", "")} and word_pairs("") == set()
     assert license_matches(docs.limit(0)).count() == 0
+
+
+def test_notices_within_longer_passages():
+    index = NoticeIndex(NOTICES, 0.8)
+    inside = "This tool reads tables. Released under the MIT License. See the manual for details."
+    assert set(index.scan(inside)) == {"MIT"}
+    both = "Code: released under the MIT License. Texts: licensed under CC BY 4.0. Ask us for more."
+    assert set(index.scan(both)) == {"MIT", "CC-BY-4.0"}
+    assert set(index.scan("some other words " * 500 + both + " and more of them" * 500)) == {"MIT", "CC-BY-4.0"}
+    assert set(NoticeIndex({"own": ("Freeware",)}, 0.8).scan("all of it is freeware")) == {"own"}
+    assert NoticeIndex({}, 0.8).scan(both) == {}
