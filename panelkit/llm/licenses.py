@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import repeat
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,40 +20,97 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.readers import table_path
 
-#: Common license notices by SPDX identifier.
+#: Licenses whose whole text lies in ``license_texts``.
+_WHOLE = (
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC",
+    "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0",
+)
+_APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+    "except in compliance with the License. You may obtain a copy of the License at"
+)
+#: Names and versions of the GNU licenses.
+_GNU = {
+    "GPL": ("GNU General Public License", ("1", "2", "3")),
+    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
+    "AGPL": ("GNU Affero General Public License", ("3",)),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _short_notices() -> dict[str, tuple[str, ...]]:
+    """One-line notices and standard headers by SPDX identifier."""
+    notices = {
+        "Apache-2.0": (
+            "Licensed under the Apache License, Version 2.0.",
+            _APACHE,
+            f"{_APACHE} http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+            'to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+            "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific "
+            "language governing permissions and limitations under the License.",
+        ),
+        "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+        "BSD-3-Clause": (
+            "Released under the BSD License.",
+            "Released under the BSD 3-Clause License.",
+            "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        ),
+        "CC0-1.0": (
+            "Released under CC0 1.0.",
+            "This work is dedicated to the public domain under the CC0 1.0 Universal Public Domain Dedication.",
+        ),
+        "ISC": ("Released under the ISC License.",),
+        "LGPL-2.0": (
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            "Library General Public License as published by the Free Software Foundation; either version 2 of "
+            "the License, or (at your option) any later version.",
+        ),
+        "MIT": (
+            "Released under the MIT License.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+            'and associated documentation files (the "Software"), to deal in the Software without '
+            "restriction",
+        ),
+        "MPL-1.1": (
+            "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+            '"License"); you may not use this file except in compliance with the License.',
+        ),
+        "MPL-2.0": (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ),
+    }
+    for short, (name, versions) in _GNU.items():
+        for version in versions:
+            spdx = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            notices[spdx] = (
+                f"This work is licensed under the {name}, version {version}.",
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the "
+                f"{name} as published by the Free Software Foundation, either version {version} of the License, "
+                "or (at your option) any later version.",
+            )
+    for short, name in _CREATIVE_COMMONS.items():
+        for version, area in {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+            notices[f"CC-{short}-{version}"] = (
+                f"Licensed under CC {short} {version}.",
+                f"This work is licensed under a Creative Commons {name} {version} {area} License.",
+            )
+    return notices
+
+
+def _whole_text(name: str) -> str:
+    return (Path(__file__).parent / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+#: License notices by SPDX identifier: one-line notices, standard headers and whole texts.
 NOTICES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    "BSD-3-Clause": (
-        "Released under the BSD License.",
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version "
-        "3 of the License, or (at your option) any later version.",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-        'and associated documentation files (the "Software"), to deal in the Software without '
-        "restriction",
-    ),
-    "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
+    name: texts + ((_whole_text(name),) if name in _WHOLE else ()) for name, texts in _short_notices().items()
 }
 _WORD = re.compile(r"\w+")
 

@@ -73,3 +73,16 @@ def test_notices_within_longer_passages():
     assert set(index.scan("some other words " * 500 + both + " and more of them" * 500)) == {"MIT", "CC-BY-4.0"}
     assert set(NoticeIndex({"own": ("Freeware",)}, 0.8).scan("all of it is freeware")) == {"own"}
     assert NoticeIndex({}, 0.8).scan(both) == {}
+
+
+def test_whole_texts_and_versions():
+    index = NoticeIndex(NOTICES, 0.8)
+    for name, texts in NOTICES.items():
+        for text in texts:
+            assert set(index.scan(f"Some words before. {text} And after.")) == {name}, text[:80]
+    header = NOTICES["Apache-2.0"][2].split()
+    comment = "\n".join("# " + " ".join(header[k : k + 9]) for k in range(0, len(header), 9))
+    assert set(index.scan(f"#!/bin/sh\n{comment}\nexit 0")) == {"Apache-2.0"}
+    second = NOTICES["GPL-3.0"][1].replace("version 3", "version 2")
+    assert set(index.scan(second)) == {"GPL-2.0"}
+    assert set(index.scan(f"{second}\n\n{NOTICES['MIT'][-1]}")) == {"GPL-2.0", "MIT"}
