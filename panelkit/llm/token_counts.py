@@ -1,14 +1,17 @@
 """Token counts of text prefixes, stored once and read for any length or budget.
 
-Tokens never cross white space, so the count of a longer prefix is that of the
-shorter one plus the tokens of the word between them. The table of a text holds
-the exact count at the end of every word; how much of a text fits a budget, or
-how many tokens a shortened text has, is then looked up without encoding again.
+The table of a text holds the exact count of every prefix, as runs of prefixes
+with equal counts; how much of a text fits a budget, or how many tokens a
+shortened text has, is then looked up without encoding again. Tokens never cross
+white space. Within a word, the last token of a prefix is the only one that can
+follow the tokens of a shorter prefix, so each count comes from a smaller one.
 """
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +23,77 @@ from panelkit.llm.text import ChunkCache, code_points, space_mask
 from panelkit.sources.readers import table_path
 
 
+#: Ends of words that are one piece; cut before their last letter, the apostrophe stands alone.
+_CONTRACTIONS = ("'re", "'ve", "'ll")
+
+
+class PieceCounter:
+    """Token counts of all prefixes of a piece, a run of characters that is encoded by itself."""
+
+    def __init__(self, model: dict):
+        self.suffix = model["end_of_word_suffix"] or ""
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        #: Order in which tokens are made; single signs come first.
+        made = {a + b for a, b in merges}
+        self.rank = {t: n for n, t in enumerate(t for t in model["vocab"] if t not in made)}
+        self.parts: dict[str, tuple[str, str]] = {}
+        for a, b in merges:
+            self.rank[a + b] = len(self.rank)
+            self.parts[a + b] = (a, b)
+        #: Every start of a token: whether it is a token itself (1), and one that ends a piece (2).
+        self.kinds: dict[str, int] = {}
+        for token in self.rank:
+            closing = bool(self.suffix) and token.endswith(self.suffix)
+            signs = token.removesuffix(self.suffix) if closing else token
+            for k in range(1, len(signs)):
+                self.kinds.setdefault(signs[:k], 0)
+            self.kinds[signs] = self.kinds.get(signs, 0) | (2 if closing else 1 if self.suffix else 3)
+        self._follows: dict[tuple[str, str], bool] = {}
+
+    def follows(self, pair: tuple[str, str]) -> bool:
+        """Whether two tokens stay as they are side by side, remembered for later."""
+        if len(self._follows) > 200_000:
+            self._follows.clear()
+        self._follows[pair] = found = self._stay_apart(*pair)
+        return found
+
+    def _stay_apart(self, a: str, b: str) -> bool:
+        """Whether no merge joins the edges of two tokens before they are complete."""
+        limit = float("inf")
+        while True:
+            if self.parts.get(a + b) == (a, b) and self.rank[a + b] < limit:
+                return False
+            if a in self.parts and (self.rank[a] > self.rank[b] or b not in self.parts):
+                limit, a = self.rank[a], self.parts[a][1]
+            elif b in self.parts:
+                limit, b = self.rank[b] + 1, self.parts[b][0]
+            else:
+                return True
+
+    def counts(self, piece: str) -> list[int]:
+        """Tokens of the first 0, 1, 2 ... signs of a piece, each prefix encoded as a piece of its own."""
+        kinds, known, suffix, size = self.kinds, self._follows, self.suffix, len(piece)
+        last, inner, whole = [""] * (size + 1), [0] * (size + 1), [0] * (size + 1)
+        for start in range(size):
+            before, count = last[start], inner[start] + 1
+            for end in range(start + 1, size + 1):
+                token = piece[start:end]
+                kind = kinds.get(token)
+                if kind is None:
+                    break
+                if kind & 1 and not inner[end]:
+                    pair = (before, token)
+                    if not start or (known[pair] if pair in known else self.follows(pair)):
+                        last[end], inner[end] = token, count
+                if kind & 2 and not whole[end]:
+                    pair = (before, token + suffix)
+                    if not start or (known[pair] if pair in known else self.follows(pair)):
+                        whole[end] = count
+        if piece in _CONTRACTIONS:
+            whole[2] = 2
+        return whole
+
+
 class PrefixCounter:
     """Prefix tables for a tokenizers vocabulary (given as its JSON text) that drops white space."""
 
@@ -43,30 +117,63 @@ class PrefixCounter:
             tokenizer = Tokenizer.from_str(self.vocabulary)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self._cache = ChunkCache(
-                lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)),
-                limit=800_000,
-            )
+            described = json.loads(self.vocabulary)
+            special = [t["content"] for t in described["added_tokens"]]
+            pieces = PieceCounter(described["model"])
+            normal = tokenizer.normalizer.normalize_str
+            signs = ChunkCache(lambda chars: map(normal, chars))
+
+            def prefix_counts(word: str) -> list[int]:
+                if word.isascii() and word.isalpha():
+                    return pieces.counts(word.lower())[1:]
+                plain = normal(word)
+                chars = list(plain) if word.isascii() else signs.values_of(list(word))
+                if "".join(chars) != plain or any(s in word for s in special):
+                    # Characters that melt together, and special tokens, change what stands before them.
+                    starts = [word[:k] for k in range(1, len(word) + 1)]
+                    return list(map(len, tokenizer.encode_batch_fast(starts, add_special_tokens=False)))
+                counts = [0]
+                for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain):
+                    before = counts[-1]
+                    counts += [before + c for c in pieces.counts(piece)[1:]]
+                return np.array(counts)[np.cumsum([len(c.encode()) for c in chars])].tolist()
+
+            def runs(word: str) -> bytes:
+                """(length, count) of the last prefix of each run of equal counts."""
+                counts = prefix_counts(word) if word else []
+                found = array("i")
+                for k, (count, after) in enumerate(zip(counts, [*counts[1:], -1], strict=False), 1):
+                    if count != after:
+                        found.extend((k, count))
+                return found.tobytes()
+
+            self._cache = ChunkCache(lambda words: map(runs, words))
         return self._cache
 
     def table(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """(ends, counts): characters up to the end of each word, and the tokens of that prefix.
+        """(ends, counts): each run of prefixes with equal token counts, by the length of its longest.
 
-        Both begin with 0 for the empty prefix, which is all that a null or empty text has.
+        The first run has no tokens; a null or empty text has only the empty prefix.
         """
         space = np.concatenate([[True], space_mask(code_points(text or "")), [True]])
         starts = np.flatnonzero(space[:-1] & ~space[1:])
         ends = np.flatnonzero(~space[:-1] & space[1:])
         words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        counts = np.zeros(len(words) + 1, np.int32)
-        np.cumsum(self._words().values_of(words), out=counts[1:])
-        return np.concatenate([[0], ends]).astype(np.int32), counts
+        found = self._words().values_of(words)
+        runs = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 8
+        last = np.cumsum(sizes) - 1
+        before = np.concatenate([[0], np.cumsum(runs[last, 1])])
+        lengths = runs[:, 0] + np.repeat(starts, sizes)
+        after = np.append(starts, len(text or ""))  # white space adds no tokens
+        lengths[last] = after[1:]
+        counts = runs[:, 1] + np.repeat(before[:-1], sizes)
+        return np.append(after[:1], lengths).astype(np.int32), np.append([0], counts).astype(np.int32)
 
     def count(self, text: str, length: int, table: tuple[np.ndarray, np.ndarray]) -> int:
-        """Tokens of the first ``length`` characters; only a word cut in two is encoded by itself."""
+        """Tokens of the first ``length`` characters of ``text``, read from its table."""
         ends, counts = table
-        k = int(np.searchsorted(ends, length, side="right")) - 1
-        return int(counts[k]) + self._words().values_of([text[ends[k] : length]])[0]
+        return int(counts[np.searchsorted(ends, min(length, len(text)))])
 
     def prefixes(self, text: str | Column) -> Column:
         """Struct column (ends array<int>, counts array<int>), the prefix table of a text column."""
@@ -87,9 +194,9 @@ def token_count(prefixes: str) -> Column:
 
 
 def length_within(prefixes: str, budget: int) -> Column:
-    """Characters of the longest run of whole words from the start that has at most ``budget`` tokens."""
-    fitting = F.size(F.filter(F.col(prefixes)["counts"], lambda c: c <= budget))
-    return F.element_at(F.col(prefixes)["ends"], fitting)
+    """Characters of the longest prefix that has at most ``budget`` tokens."""
+    runs = F.arrays_zip(F.col(prefixes)["ends"].alias("ends"), F.col(prefixes)["counts"].alias("counts"))
+    return F.array_max(F.filter(runs, lambda r: r["counts"] <= budget))["ends"]
 
 
 def count_tokens(docs: DataFrame, counter: PrefixCounter, limit: int = 2048) -> DataFrame:

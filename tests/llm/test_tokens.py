@@ -111,3 +111,12 @@ def test_longest_start_within_a_budget(spark, counter, library):
         assert len(library.encode(text[:length], add_special_tokens=False)) <= budget
         longer = text[: len(text) if length == len(text) else text.find(" ", length + 1) % (len(text) + 1)]
         assert longer == text or len(library.encode(longer, add_special_tokens=False)) > budget
+
+
+def test_texts_without_white_space_fill_the_budget(spark, counter, library):
+    # Made-up texts: repeated Japanese words, and letters and digits like encoded data.
+    texts = ["日本語のテキスト" * 200, "aGVsbG8gd29ybGQhIQ" * 150]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, length in docs.select("text", counter.prefixes("text").alias("p")).select("text", length_within("p", 100)).collect():
+        fits = [len(library.encode(text[:k], add_special_tokens=False)) <= 100 for k in range(600)]
+        assert length == max(k for k in range(600) if fits[k]) > 50
