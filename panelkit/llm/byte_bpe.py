@@ -119,27 +119,22 @@ class ByteBpe:
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         return list(zip(character[starts].tolist(), (character[ends - 1] + 1).tolist(), strict=True))
 
-    def ids(self, text: str | Column) -> Column:
-        """Binary column of packed token ids."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
-
-        @F.pandas_udf("binary")
-        def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield texts.map(shared.value.encode, na_action=None).astype(object)
-
-        return token_ids(text)
+    def round_trip(self, text: str | Column) -> Column:
+        """Struct column (ids binary, decoded binary): packed token ids, and the bytes that they stand for.
 
-    def text_bytes(self, ids: str | Column) -> Column:
-        """Binary column of the bytes that packed ids stand for; cast it to string for the text."""
+        A null or empty text has no ids. Both come from one function, so that a
+        task holds the vocabulary once; cast ``decoded`` to string for the text.
+        """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        @F.pandas_udf("binary")
-        def decoded_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for packed in batches:
-                yield packed.map(shared.value.decode, na_action=None).astype(object)
+        @F.pandas_udf("ids binary, decoded binary")
+        def encoded_and_decoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            bpe = shared.value
+            for texts in batches:
+                ids = [bpe.encode(text) for text in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
 
-        return decoded_bytes(ids)
+        return encoded_and_decoded(text)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -149,11 +144,14 @@ def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None
 
 
 def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
-    encoded = docs.select("doc_id", bpe.ids("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.text_bytes("ids").alias("decoded"))
-    return decoded.select(
+    """Token count and digests of the ids and of the decoded text, one row per row of ``docs``.
+
+    Null and empty texts have no tokens; rows that repeat an id each get a row.
+    """
+    coded = docs.select("doc_id", bpe.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -27,7 +27,7 @@ from panelkit.sources.readers import table_path
 
 WINDOW_WORDS = 20
 #: Words whose windows a task packs at a time.
-_BLOCK_WORDS = 1 << 21
+_BLOCK_WORDS = 1 << 20
 #: Bits of the filter that tells documents with repeats from most others; 16 MB at most.
 _FILTER_BITS = 1 << 27
 _BITMAP_BITS = 1 << 15

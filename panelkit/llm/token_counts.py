@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -40,21 +40,26 @@ class PieceCounter:
         for a, b in merges:
             self.rank[a + b] = len(self.rank)
             self.parts[a + b] = (a, b)
-        #: Every start of a token: whether it is a token itself (1), and one that ends a piece (2).
+        #: Every start of a token: its number << 2, with 1 if it is a token itself and 2 if it ends a piece as one.
         self.kinds: dict[str, int] = {}
         for token in self.rank:
             closing = bool(self.suffix) and token.endswith(self.suffix)
             signs = token.removesuffix(self.suffix) if closing else token
-            for k in range(1, len(signs)):
-                self.kinds.setdefault(signs[:k], 0)
-            self.kinds[signs] = self.kinds.get(signs, 0) | (2 if closing else 1 if self.suffix else 3)
-        self._follows: dict[tuple[str, str], bool] = {}
-
-    def follows(self, pair: tuple[str, str]) -> bool:
-        """Whether two tokens stay as they are side by side, remembered for later."""
-        if len(self._follows) > 200_000:
+            for k in range(1, len(signs) + 1):
+                self.kinds.setdefault(signs[:k], len(self.kinds) << 2)
+            self.kinds[signs] |= 2 if closing else 1 if self.suffix else 3
+        self.names = list(self.kinds)
+        self._follows: dict[int, bool] = {}
+
+    def follows(self, pair: int) -> bool:
+        """Whether two tokens stay as they are side by side, remembered for later.
+
+        A pair is (number of the first << 32 | number of the second) << 1, with 1 if the second ends the piece.
+        """
+        if len(self._follows) > 400_000:
             self._follows.clear()
-        self._follows[pair] = found = self._stay_apart(*pair)
+        second = self.names[pair >> 1 & 0xFFFFFFFF] + (self.suffix if pair & 1 else "")
+        self._follows[pair] = found = self._stay_apart(self.names[pair >> 33], second)
         return found
 
     def _stay_apart(self, a: str, b: str) -> bool:
@@ -70,28 +75,46 @@ class PieceCounter:
             else:
                 return True
 
-    def counts(self, piece: str) -> list[int]:
-        """Tokens of the first 0, 1, 2 ... signs of a piece, each prefix encoded as a piece of its own."""
-        kinds, known, suffix, size = self.kinds, self._follows, self.suffix, len(piece)
-        last, inner, whole = [""] * (size + 1), [0] * (size + 1), [0] * (size + 1)
-        for start in range(size):
-            before, count = last[start], inner[start] + 1
-            for end in range(start + 1, size + 1):
-                token = piece[start:end]
-                kind = kinds.get(token)
-                if kind is None:
-                    break
-                if kind & 1 and not inner[end]:
-                    pair = (before, token)
-                    if not start or (known[pair] if pair in known else self.follows(pair)):
-                        last[end], inner[end] = token, count
-                if kind & 2 and not whole[end]:
-                    pair = (before, token + suffix)
-                    if not start or (known[pair] if pair in known else self.follows(pair)):
-                        whole[end] = count
-        if piece in _CONTRACTIONS:
-            whole[2] = 2
-        return whole
+    def counts(self, pieces: Iterable[str]) -> dict[str, list[int]]:
+        """Tokens of the first 0, 1, 2 ... signs of each piece, each prefix encoded as a piece of its own.
+
+        Pieces are taken in order, so that each goes on from the prefix that it
+        shares with the one before.
+        """
+        kinds, known = self.kinds, self._follows
+        found: dict[str, list[int]] = {}
+        # Per length of prefix: number of its last token and its count inside a piece, and starts of unfinished tokens.
+        last, inner, open_starts, whole, before = [0], [0], [()], [0], ""
+        for piece in sorted(pieces):
+            shared = len(os.path.commonprefix((before, piece)))
+            for states in (last, inner, open_starts, whole):
+                del states[shared + 1 :]
+            still_open = open_starts[-1]
+            for end in range(shared + 1, len(piece) + 1):
+                token_inside = count_inside = count_whole = 0
+                starts, still_open = (*still_open, end - 1), []
+                for start in starts:
+                    kind = kinds.get(piece[start:end])
+                    if kind is None:
+                        continue
+                    still_open.append(start)
+                    if kind & 1 and not count_inside:
+                        pair = (last[start] << 32 | kind >> 2) << 1
+                        if not start or (known[pair] if pair in known else self.follows(pair)):
+                            token_inside, count_inside = kind >> 2, inner[start] + 1
+                    if kind & 2 and not count_whole:
+                        pair = (last[start] << 32 | kind >> 2) << 1 | 1
+                        if not start or (known[pair] if pair in known else self.follows(pair)):
+                            count_whole = inner[start] + 1
+                last.append(token_inside)
+                inner.append(count_inside)
+                open_starts.append(still_open)
+                whole.append(count_whole)
+            found[piece] = whole[:]
+            if piece in _CONTRACTIONS:
+                found[piece][2] = 2
+            before = piece
+        return found
 
 
 class PrefixCounter:
@@ -123,52 +146,100 @@ class PrefixCounter:
             normal = tokenizer.normalizer.normalize_str
             signs = ChunkCache(lambda chars: map(normal, chars))
 
-            def prefix_counts(word: str) -> list[int]:
-                if word.isascii() and word.isalpha():
-                    return pieces.counts(word.lower())[1:]
-                plain = normal(word)
-                chars = list(plain) if word.isascii() else signs.values_of(list(word))
-                if "".join(chars) != plain or any(s in word for s in special):
-                    # Characters that melt together, and special tokens, change what stands before them.
-                    starts = [word[:k] for k in range(1, len(word) + 1)]
-                    return list(map(len, tokenizer.encode_batch_fast(starts, add_special_tokens=False)))
-                counts = [0]
-                for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain):
-                    before = counts[-1]
-                    counts += [before + c for c in pieces.counts(piece)[1:]]
-                return np.array(counts)[np.cumsum([len(c.encode()) for c in chars])].tolist()
-
-            def runs(word: str) -> bytes:
-                """(length, count) of the last prefix of each run of equal counts."""
-                counts = prefix_counts(word) if word else []
-                found = array("i")
-                for k, (count, after) in enumerate(zip(counts, [*counts[1:], -1], strict=False), 1):
-                    if count != after:
-                        found.extend((k, count))
-                return found.tobytes()
-
-            self._cache = ChunkCache(lambda words: map(runs, words))
+            def normalised(word: str) -> tuple[str, list[str] | None]:
+                """A word as the model reads it, sign by sign; None if prefixes can't be cut from it.
+
+                Characters that melt together, and special tokens, change what stands before them.
+                """
+                if any(s in word for s in special):
+                    return word, None
+                if word.isascii():
+                    return word.lower(), []
+                plain, chars = normal(word), signs.values_of(list(word))
+                return plain, chars if "".join(chars) == plain else None
+
+            def prefix_counts(words: list[str]) -> Iterator[list[int]]:
+                """Tokens of the first 1, 2, 3 ... characters of each word."""
+                read = [(w.lower(), []) if w.isascii() and w.isalpha() else normalised(w) for w in words]
+                parts: list[list[str]] = [[plain] if w.isalpha() and w.isascii() else [] for w, (plain, _) in zip(words, read, strict=True)]
+                mixed = [k for k, (_, chars) in enumerate(read) if chars is not None and not parts[k]]
+                plains = [read[k][0] for k in mixed]
+                ends = np.cumsum([len(p) + 1 for p in plains])
+                cut = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(plains)) if plains else []
+                owners = np.searchsorted(ends, [at for _, (at, _) in cut], "right").tolist()
+                for (piece, _), owner in zip(cut, owners, strict=True):
+                    parts[mixed[owner]].append(piece)
+                known = pieces.counts({piece for own in parts for piece in own})
+                for word, (_, chars), own in zip(words, read, parts, strict=True):
+                    if chars is None:
+                        starts = [word[:k] for k in range(1, len(word) + 1)]
+                        yield list(map(len, tokenizer.encode_batch_fast(starts, add_special_tokens=False)))
+                        continue
+                    counts = [0]
+                    for piece in own:
+                        before = counts[-1]
+                        counts += [before + c for c in known[piece][1:]] if before else known[piece][1:]
+                    if chars:
+                        counts = [0, *(counts[k] for k in accumulate(len(c.encode()) for c in chars))]
+                    yield counts[1:]
+
+            def runs(words: list[str]) -> Iterator[bytes]:
+                """Per word: (length, count) of the last prefix of each run of equal counts."""
+                found = list(prefix_counts(words))
+                sizes = np.fromiter(map(len, found), np.int64, len(found))
+                counts = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+                ends = np.cumsum(sizes)
+                last = np.append(counts[1:] != counts[:-1], True)[: len(counts)]
+                last[ends[sizes > 0] - 1] = True
+                length = np.arange(1, len(counts) + 1) - np.repeat(ends - sizes, sizes)
+                packed = np.column_stack([length, counts])[last].astype(np.int32).tobytes()
+                cuts = (8 * np.append(0, np.cumsum(last))[np.append(0, ends)]).tolist()
+                return (packed[a:b] for a, b in pairwise(cuts))
+
+            self._cache = ChunkCache(runs)
         return self._cache
 
+    def tables(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The prefix table of each text; the new words of about four million characters are counted together."""
+        part: list[str] = []
+        size = 0
+        texts = list(texts)
+        for i, text in enumerate(texts):
+            part.append(text or "")
+            size += len(part[-1])
+            if size >= 1 << 22 or i == len(texts) - 1:
+                yield from self._tables(part)
+                part, size = [], 0
+
+    def _tables(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        bounds, words = [], []
+        for text in texts:
+            space = np.concatenate([[True], space_mask(code_points(text)), [True]])
+            starts = np.flatnonzero(space[:-1] & ~space[1:])
+            ends = np.flatnonzero(~space[:-1] & space[1:])
+            bounds.append(starts)
+            words += [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        found = self._words().values_of(words)
+        first = 0
+        for text, starts in zip(texts, bounds, strict=True):
+            own = found[first : first + len(starts)]
+            first += len(starts)
+            runs = np.frombuffer(b"".join(own), np.int32).reshape(-1, 2)
+            sizes = np.fromiter(map(len, own), np.int64, len(own)) // 8
+            last = np.cumsum(sizes) - 1
+            before = np.concatenate([[0], np.cumsum(runs[last, 1])])
+            lengths = runs[:, 0] + np.repeat(starts, sizes)
+            after = np.append(starts, len(text))  # white space adds no tokens
+            lengths[last] = after[1:]
+            counts = runs[:, 1] + np.repeat(before[:-1], sizes)
+            yield np.append(after[:1], lengths).astype(np.int32), np.append([0], counts).astype(np.int32)
+
     def table(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """(ends, counts): each run of prefixes with equal token counts, by the length of its longest.
 
         The first run has no tokens; a null or empty text has only the empty prefix.
         """
-        space = np.concatenate([[True], space_mask(code_points(text or "")), [True]])
-        starts = np.flatnonzero(space[:-1] & ~space[1:])
-        ends = np.flatnonzero(~space[:-1] & space[1:])
-        words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        found = self._words().values_of(words)
-        runs = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 8
-        last = np.cumsum(sizes) - 1
-        before = np.concatenate([[0], np.cumsum(runs[last, 1])])
-        lengths = runs[:, 0] + np.repeat(starts, sizes)
-        after = np.append(starts, len(text or ""))  # white space adds no tokens
-        lengths[last] = after[1:]
-        counts = runs[:, 1] + np.repeat(before[:-1], sizes)
-        return np.append(after[:1], lengths).astype(np.int32), np.append([0], counts).astype(np.int32)
+        return next(self.tables([text]))
 
     def count(self, text: str, length: int, table: tuple[np.ndarray, np.ndarray]) -> int:
         """Tokens of the first ``length`` characters of ``text``, read from its table."""
@@ -182,7 +253,7 @@ class PrefixCounter:
         @F.pandas_udf("ends array<int>, counts array<int>")
         def prefix_table(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                tables = [shared.value.table(t) for t in texts]
+                tables = list(shared.value.tables(texts))
                 yield pd.DataFrame({"ends": [t[0] for t in tables], "counts": [t[1] for t in tables]})
 
         return prefix_table(text)
@@ -200,7 +271,10 @@ def length_within(prefixes: str, budget: int) -> Column:
 
 
 def count_tokens(docs: DataFrame, counter: PrefixCounter, limit: int = 2048) -> DataFrame:
-    """Bytes and tokens of every document, and whether it is over ``limit`` tokens."""
+    """Bytes and tokens of every document, and whether it is over ``limit`` tokens.
+
+    Null and empty texts have neither; rows that repeat an id each get a row.
+    """
     counted = docs.select("doc_id", "text", counter.prefixes("text").alias("prefixes"))
     return counted.select(
         "doc_id",

@@ -35,7 +35,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def rolling_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp hash of each stretch ``values[start:end]``, the same wherever equal values stand."""
-    up, down = _powers(1 << max(len(values), 1 << 21).bit_length())
+    up, down = _powers(1 << max(len(values), 1 << 20).bit_length())
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     found = (total[ends] - total[starts]) * down[starts]
