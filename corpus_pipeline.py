@@ -53,15 +53,14 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the same text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     bpe = byte_bpe.ByteBpe.from_file(path)
-    encoded = docs.select("doc_id", "text", "lang", "source", bpe.ids("text").alias("token_ids"))
-    same = bpe.text_bytes("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
+    coded = docs.select("doc_id", "text", "lang", "source", bpe.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
         "lang",
         "source",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        same.alias("restored"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"),
     )
 
 
