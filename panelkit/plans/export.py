@@ -34,20 +34,30 @@ def column_summary(df: DataFrame, export: str) -> DataFrame:
     return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def exported(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The newest export ``name`` (panel, edges or features) as its files hold it, all columns as text."""
+    path = workspace(spark).current_paths((f"csv_{name}", data_dir))[0]
+    return None if path is None else csv_scan(spark, path)
+
+
 def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export panel, proximity edges and feature table as CSV; describe each column as the files hold it.
 
-    Every run writes new folders in the shared work folder, so readers of an
-    earlier export are not disturbed.
+    Every run writes new folders and, once all three are complete, makes them
+    the current exports in one step. Readers of the files before are not
+    disturbed; :func:`exported` finds the current ones.
     """
     exports = {
         "panel": panel(spark, data_dir),
         "edges": edges(spark, data_dir),
         "features": features(spark, data_dir),
     }
-    summaries = []
+    ws = workspace(spark)
+    paths, summaries = {}, []
     for name, df in exports.items():
-        path = workspace(spark).new_path("csv", name)
+        path = ws.new_path("csv", name, ws.lasting_dir())
         csv_sink(df, path)
+        paths[f"csv_{name}", data_dir] = path
         summaries.append(column_summary(csv_scan(spark, path, df.schema), name))
+    ws.publish(paths)
     return reduce(DataFrame.unionByName, summaries)

@@ -111,8 +111,11 @@ def publish_panel(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFr
     Tables that other jobs derived from an earlier panel or earlier series are
     out of date from then on and are built again when next needed.
     """
-    workspace(spark).forget(data_dir)
-    return workspace(spark).store(rows, "master_table", scope=data_dir)
+    path = workspace(spark).write(rows, "master_table")
+    workspace(spark).publish({("master_table", data_dir): path}, outdated=data_dir)
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView("master_table")
+    return stored
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:

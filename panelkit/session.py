@@ -52,68 +52,86 @@ class Workspace:
     earlier data; the workspace remembers the newest version of every name and
     registers it as a temporary view of that name.
 
-    If the session sets ``spark.panelkit.tables.dir``, stored tables and the
-    record of their versions go there instead, and later applications with the
-    same setting go on from them.
+    With ``tables_dir``, or if the session sets ``spark.panelkit.tables.dir``,
+    stored tables and the record of their versions go there instead, and later
+    applications with the same folder go on from them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables_dir: str | None = None):
         self.spark = spark
         self.root = root
+        self.tables_dir = tables_dir
         self._current: dict[tuple[str, str], str] = {}
 
     def new_path(self, kind: str, name: str, root: str | None = None) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S")
         return f"{root or self.root}/{kind}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def _lasting(self) -> str | None:
-        return self.spark.conf.get("spark.panelkit.tables.dir", None)
-
-    def _record(self, scope: str, name: str | None, path: str | None) -> None:
-        """Note a new version of a table or, without a name, that all tables of the scope are out of date."""
-        entry = {"scope": scope, "name": name, "path": path}
-        row = self.spark.range(1).select(*(F.lit(v).cast("string").alias(k) for k, v in entry.items()))
-        row.write.parquet(f"{self._lasting()}/versions/at={time.time_ns()}")
-
-    def _recorded(self, scope: str, name: str) -> str | None:
-        """Path of the newest recorded version, or None if there is none or it is out of date."""
+    def lasting_dir(self) -> str | None:
+        """Folder of the tables that outlive the application, if there is one."""
+        return self.tables_dir or self.spark.conf.get("spark.panelkit.tables.dir", None)
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a new folder and return its path; readers don't see it before it is published."""
+        path = self.new_path("tables", name, self.lasting_dir())
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
+        return path
+
+    def publish(self, paths: dict[tuple[str, str], str], outdated: str | None = None) -> None:
+        """Make ``paths`` the newest versions of their (name, scope), all at once.
+
+        Every other table of the scope ``outdated`` is out of date from then on.
+        One small file is the record, so readers find either all of the new
+        versions or none.
+        """
+        if outdated is not None:
+            for key in [k for k in self._current if k[1].split("|")[0] == outdated]:
+                del self._current[key]
+        self._current |= paths
+        if self.lasting_dir():
+            entries = [(scope, name, path) for (name, scope), path in paths.items()]
+            entries += [] if outdated is None else [(outdated, None, None)]
+            rows = [F.struct(*(F.lit(v).cast("string") for v in entry)) for entry in entries]
+            record = self.spark.range(1).select(F.inline(F.array(*rows)).alias("scope", "name", "path"))
+            record.coalesce(1).write.parquet(f"{self.lasting_dir()}/versions/at={time.time_ns()}")
+
+    def current_paths(self, *tables: tuple[str, str]) -> list[str | None]:
+        """Paths of the newest versions of several (name, scope), as of one moment; None where there is none."""
+        if not self.lasting_dir():
+            return [self._current.get(table) for table in tables]
         versions = self.spark.read.schema("scope string, name string, path string, at long")
         try:
-            rows = versions.parquet(f"{self._lasting()}/versions")
+            rows = versions.parquet(f"{self.lasting_dir()}/versions")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return [None] * len(tables)
             raise
-        version = (F.col("scope") == scope) & (F.col("name") == name)
-        outdated = (F.col("scope") == scope.split("|")[0]) & F.col("name").isNull()
-        return rows.where(version | outdated).agg(F.max_by("path", "at")).first()[0]
+        newest = []
+        for name, scope in tables:
+            version = (F.col("scope") == scope) & (F.col("name") == name)
+            gone = (F.col("scope") == scope.split("|")[0]) & F.col("name").isNull()
+            # Of one record, the new version counts and not the note that older ones are out of date.
+            order = F.when(version | gone, F.struct("at", F.col("name").isNotNull()))
+            newest.append(F.max_by("path", order))
+        return list(rows.agg(*newest).first())
 
     def store(
         self, df: DataFrame, name: str, scope: str = "", partition_by: list[str] | None = None
     ) -> DataFrame:
         """Write ``df`` as the newest version of table ``name`` and return it read back."""
-        path = self.new_path("tables", name, self._lasting())
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = self.write(df, name, partition_by)
+        self.publish({(name, scope): path})
         stored = self.spark.read.parquet(path)
-        self._current[(scope, name)] = path
-        if self._lasting():
-            self._record(scope, name, path)
         stored.createOrReplaceTempView(name)
         return stored
 
     def forget(self, scope: str) -> None:
         """Treat every table derived from ``scope`` as out of date; nothing is removed."""
-        for key in [k for k in self._current if k[0].split("|")[0] == scope]:
-            del self._current[key]
-        if self._lasting():
-            self._record(scope, None, None)
+        self.publish({}, outdated=scope)
 
     def current(self, name: str, scope: str = "") -> DataFrame | None:
         """Newest stored version of ``name``, or None."""
-        path = self._recorded(scope, name) if self._lasting() else self._current.get((scope, name))
+        path = self.current_paths((name, scope))[0]
         return None if path is None else self.spark.read.parquet(path)
 
 
