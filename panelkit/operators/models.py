@@ -118,6 +118,54 @@ def least_squares(
     return moments.mapInPandas(solve, schema)
 
 
+def _merge_moments(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """(rows, means, covariances) of several parts of a table taken together."""
+    n = sum(rows for rows, _, _ in parts)
+    mean = sum(rows * m for rows, m, _ in parts) / n
+    cov = sum(rows * (c + np.outer(m - mean, m - mean)) for rows, m, c in parts) / n
+    return n, mean, cov
+
+
+def cross_validate_linear(
+    df: DataFrame, features: list[str], label: str, fold_col: str, reg_params: list[float]
+) -> list[float]:
+    """Mean RMSE over the folds of a ridge regression, for each penalty; NaN if a fold can't be tested.
+
+    Means and covariances per fold are all that every fit and every error needs,
+    so one aggregate serves all penalties and folds. Penalties act on
+    standardised columns, as in Spark ML's LinearRegression, which gives the
+    same errors. Rows with a NULL are left out. The driver gets one row per fold.
+    """
+    columns = [*features, label]
+    data = df.select(fold_col, *(F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns))).dropna()
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    rows = data.groupBy(fold_col).agg(
+        F.count("*"),
+        F.array(*(F.avg(f"v{i}") for i in range(len(columns)))),
+        F.array(*(F.covar_pop(f"v{i}", f"v{j}") for i, j in pairs)),
+    )
+    folds = []
+    for _, n, mean, upper in rows.collect():
+        cov = np.zeros((len(columns), len(columns)))
+        for (i, j), value in zip(pairs, upper, strict=True):
+            cov[i, j] = cov[j, i] = value
+        folds.append((n, np.array(mean), cov))
+    if len(folds) < 2:
+        return [math.nan] * len(reg_params)
+    errors = np.zeros((len(reg_params), len(folds)))
+    for k, (_, mean, cov) in enumerate(folds):
+        _, train_mean, train = _merge_moments(folds[:k] + folds[k + 1 :])
+        deviation = np.sqrt(np.diag(train).clip(0))
+        scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+        standard = train * np.outer(scale, scale)
+        for p, penalty in enumerate(reg_params):
+            ridge = standard[:-1, :-1] + penalty * scale[-1] * np.eye(len(features))
+            slopes = np.linalg.lstsq(ridge, standard[:-1, -1], rcond=None)[0] * deviation[-1] * scale[:-1]
+            weights = np.append(-slopes, 1.0)  # label minus prediction, but for the intercept
+            errors[p, k] = math.sqrt(max(weights @ cov @ weights, 0.0) + (weights @ (mean - train_mean)) ** 2)
+    return errors.mean(axis=1).tolist()
+
+
 def expanding_backtest(df: DataFrame, features: list[str], label: str, group_col: str, period: str) -> DataFrame:
     """Least squares tested in time order: each period is predicted from all earlier ones of its group.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.models import (
+    cross_validate_linear,
     expanding_backtest,
     fold_column,
     hash_split,
@@ -124,11 +125,20 @@ def model_grids(max_iters=MAX_ITERS, reg_params=REG_PARAMS):
     return [("glm", glr, glm_maps, glm_desc), ("linear", lr, lr_maps, lr_desc)]
 
 
+def _least(metrics: list[float]) -> int:
+    """The setting with the least mean RMSE; those without one come last."""
+    if all(map(math.isnan, metrics)):
+        raise ValueError("no setting has an RMSE: a fold holds no rows or all predictions overflow")
+    return min(range(len(metrics)), key=lambda i: (math.isnan(metrics[i]), metrics[i]))
+
+
 def tune(train: DataFrame, grids, folds: int = FOLDS, seed: int = SEED, parallelism: int | None = None):
-    """Cross-validate every grid on RMSE; returns [(name, cv_model, descriptions)].
+    """Cross-validate every grid on RMSE and fit the best setting to all of ``train``.
 
-    Settings are fitted concurrently (``parallelism``, default the cluster's
-    default parallelism) over the cached training rows.
+    Returns [(name, mean RMSEs, best index, model, descriptions)]. Linear
+    settings are all judged from the moments of each fold, in one pass. Others
+    are fitted one by one, ``parallelism`` at a time (default: the cluster's),
+    over the cached training rows.
     """
     parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -136,35 +146,37 @@ def tune(train: DataFrame, grids, folds: int = FOLDS, seed: int = SEED, parallel
     results = []
     try:
         for name, estimator, maps, desc in grids:
-            cv = CrossValidator(
-                estimator=Pipeline(stages=[assembler, estimator]),
-                estimatorParamMaps=maps,
-                evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
-                numFolds=folds,
-                foldCol="fold",
-                seed=seed,
-                parallelism=parallelism,
-            )
-            results.append((name, cv.fit(data), desc))
+            pipeline = Pipeline(stages=[assembler, estimator])
+            model = None
+            if isinstance(estimator, LinearRegression):
+                penalties = sorted({setting[estimator.regParam] for setting in maps})
+                found = dict(zip(penalties, cross_validate_linear(data, FEATURES, "label", "fold", penalties), strict=True))
+                metrics = [found[setting[estimator.regParam]] for setting in maps]
+            else:
+                cv = CrossValidator(
+                    estimator=pipeline,
+                    estimatorParamMaps=maps,
+                    evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
+                    numFolds=folds,
+                    foldCol="fold",
+                    seed=seed,
+                    parallelism=parallelism,
+                ).fit(data)
+                metrics = list(cv.avgMetrics)
+                model = None if any(map(math.isnan, metrics)) else cv.bestModel
+            best = _least(metrics)
+            results.append((name, metrics, best, model or pipeline.fit(data, maps[best]), desc))
     finally:
         data.unpersist()
     return results
 
 
-def _best_setting(metrics: list[float]) -> int:
-    """The setting with the least mean RMSE, which is also the one that the tuned model uses."""
-    if any(math.isnan(m) for m in metrics):
-        raise ValueError("a setting has no RMSE: a fold holds no rows or its predictions overflow")
-    return min(range(len(metrics)), key=metrics.__getitem__)
-
-
 def _tuning_rows(spark: SparkSession, results) -> DataFrame:
-    rows = []
-    for name, model, desc in results:
-        metrics = list(model.avgMetrics)
-        best = _best_setting(metrics)
-        for i, ((family, link, it, reg), m) in enumerate(zip(desc, metrics)):
-            rows.append((name, family, link, int(it), float(reg), float(m), i == best))
+    rows = [
+        (name, family, link, int(it), float(reg), None if math.isnan(m) else float(m), i == best)
+        for name, metrics, best, _, desc in results
+        for i, ((family, link, it, reg), m) in enumerate(zip(desc, metrics, strict=True))
+    ]
     return spark.createDataFrame(
         rows,
         "model string, family string, link string, max_iter int, reg_param double, mean_rmse double, best boolean",
@@ -172,7 +184,7 @@ def _tuning_rows(spark: SparkSession, results) -> DataFrame:
 
 
 def model_tuning(spark: SparkSession, data_dir: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
-    """3-fold grid search on RMSE: every GLM and linear setting's mean metric, best marked."""
+    """3-fold grid search on RMSE: every GLM and linear setting's mean metric (NULL if it has none), best marked."""
     train = split_rows(spark, data_dir, country).where(F.col("split") == "train")
     return _tuning_rows(spark, tune(train, model_grids()))
 
@@ -183,9 +195,7 @@ def case_prediction(spark: SparkSession, data_dir: str, country: str | None = DE
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     results = tune(train, model_grids())
     parts = []
-    for name, model, desc in results:
-        metrics = list(model.avgMetrics)
-        best = _best_setting(metrics)
+    for name, metrics, best, model, desc in results:
         family, link, it, reg = desc[best]
         scored = regression_metrics(model.transform(test))
         parts.append(
