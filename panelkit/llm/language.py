@@ -136,15 +136,16 @@ def fit(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
 def train(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", max_rows: int = 2000
 ) -> LanguageModel:
-    """Fit on about ``max_rows`` documents, as many of each language, chosen by a hash of their id.
+    """Fit on about ``max_rows`` documents, as many of each language, chosen by a hash of id and text.
 
-    Rows without a language or a letter don't count. Only the sample's n-gram
+    Rows without a language or a letter don't count, and never more than twice
+    ``max_rows`` do, however often a row is repeated. Only the sample's n-gram
     frequencies come to the driver.
     """
     known = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("language"),
         F.col(text_col).alias("body"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)).alias("draw"),
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)).alias("draw"),
     )
     sizes = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     limit = F.lit(0.0)
@@ -159,7 +160,8 @@ def train(
             found = [f.astype("<f4").tobytes() for f in frequencies(rows["body"])]
             yield pd.DataFrame({"language": rows["language"].to_numpy(), "found": found})
 
-    table = drawn.select("language", "body").mapInPandas(describe, "language string, found binary").toArrow()
+    table = drawn.select("language", "body").mapInPandas(describe, "language string, found binary")
+    table = table.limit(2 * max_rows).toArrow()
     table = table.sort_by([("language", "ascending"), ("found", "ascending")])
     if not len(table):
         return LanguageModel((), (), np.zeros((SIZE, 0), np.float32))

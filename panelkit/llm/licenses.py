@@ -212,20 +212,17 @@ def license_matches(
     known = NoticeIndex(NOTICES if notices is None else notices, threshold)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("license array<string>, dice array<double>")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = shared.value
-        for rows in batches:
-            found = [
-                (key, name, dice)
-                for key, text in zip(rows["id"], rows["body"], strict=True)
-                for name, dice in (index.scan(text) or {None: None}).items()
-            ]
-            yield pd.DataFrame(found, columns=["id", "license", "dice"]).astype(
-                {"id": "Int64", "dice": "float64"}
-            )
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
-    return rows.mapInPandas(scan, "id long, license string, dice double")
+        for texts in batches:
+            found = [index.scan(text) for text in texts]
+            yield pd.DataFrame({"license": [list(f) for f in found], "dice": [list(f.values()) for f in found]})
+
+    # Ids stay outside the function: pandas would read a column with nulls as floats.
+    found = docs.select(F.col(id_col).alias("id"), scan(text_col).alias("found"))
+    pairs = F.arrays_zip("found.license", "found.dice")
+    return found.select("id", F.explode_outer(pairs).alias("m")).select("id", "m.license", "m.dice")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.llm.filters import probably_in
 from panelkit.llm.words import joined_digest, rolling_hash, word_blocks, words_of
 from panelkit.session import store_step
 from panelkit.sources.readers import table_path
@@ -28,9 +29,6 @@ from panelkit.sources.readers import table_path
 WINDOW_WORDS = 20
 #: Words whose windows a task packs at a time.
 _BLOCK_WORDS = 1 << 20
-#: Bits of the filter that tells documents with repeats from most others; 16 MB at most.
-_FILTER_BITS = 1 << 27
-_BITMAP_BITS = 1 << 15
 #: Documents as runs (id, text checksum, windows), then one entry per window.
 _PACKED = "part int, ids binary, sums binary, counts binary, starts binary, hashes binary"
 _LAST_ID = (1 << 63) - 1
@@ -176,33 +174,6 @@ def repeated_spans(docs: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
-def _filter_place() -> Column:
-    return F.pmod(F.xxhash64("id", "sum"), F.lit(_FILTER_BITS)) + 1
-
-
-def _probably_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Adds ``listed``: true for all documents of ``keys`` (id, sum) and for few others.
-
-    The filter is a bitmap of fixed size; the more keys there are, the more
-    other documents pass.
-    """
-    place = _filter_place()
-    bitmaps = (
-        keys.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-        .groupBy("bucket")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-    )
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
-    return (
-        docs.withColumn("bucket", F.bitmap_bucket_number(place))
-        .join(F.broadcast(bitmaps), "bucket", "left")
-        .withColumn("listed", F.coalesce(is_set, F.lit(False)))
-        .drop("bucket", "bits")
-    )
-
-
 @F.pandas_udf(_KEPT)
 def _without_spans(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for texts, starts, ends in batches:
@@ -237,7 +208,7 @@ def remove_repeats(
         F.col(text_col).alias("text"),
     )
     spans = store_step(repeated_spans(keyed, words))
-    marked = _probably_in(keyed, spans)
+    marked = probably_in(keyed, spans, ["id", "sum"])
     cut = marked.where("listed").join(spans, ["id", "sum"], "left").select("given", "text", "starts", "ends")
     none = F.lit(None).cast("array<long>")
     whole = marked.where(~F.col("listed")).select("given", "text", none.alias("starts"), none.alias("ends"))

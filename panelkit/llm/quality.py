@@ -118,7 +118,8 @@ def train(
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Rows with a null id or label don't count. Only this bounded sample's
-    feature numbers come to the driver.
+    feature numbers come to the driver. If documents repeat an id, some of the
+    sample's are left out.
     """
     sample = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -136,7 +137,7 @@ def train(
 
     chosen = texts.join(F.broadcast(sample), "key")
     key_type = chosen.schema["key"].dataType.simpleString()
-    table = chosen.mapInPandas(describe, f"key {key_type}, label int, features binary").toArrow()
+    table = chosen.mapInPandas(describe, f"key {key_type}, label int, features binary").limit(max_rows).toArrow()
     rows = table.sort_by([("key", "ascending"), ("features", "ascending")])
     return fit(
         (np.frombuffer(f, "<i4").astype(np.int64), label)

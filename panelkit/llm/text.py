@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 #: Spaces between two texts of a block; n-grams up to this length never span two texts.
 GAP = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def id_remainder(id_col: str | Column, divisor: int) -> Column:
@@ -23,7 +22,7 @@ def id_remainder(id_col: str | Column, divisor: int) -> Column:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    return any(map(str.isalpha, text or ""))
 
 
 def char_blocks(

@@ -115,8 +115,8 @@ class BitSlices:
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, steps: int) -> DataFrame:
-    """(id, values array<int>): floor(steps * component); without null ids and incomplete vectors."""
-    values = F.transform(vector_col, lambda x: F.floor(x.cast("double") * steps).cast("int"))
+    """(id, values array<long>): floor(steps * component); without null ids and incomplete vectors."""
+    values = F.transform(vector_col, lambda x: F.floor(x.cast("double") * steps))
     finite = F.forall(
         vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     )
@@ -133,7 +133,7 @@ def top_k(
     Returns (query_id, rank, vec_id, score). Rows with a null id, and vectors
     that are null, empty or hold null or non-finite components, take no part.
     Of rows that repeat an id, the one with the largest vector counts. All
-    vectors must have the same length.
+    vectors must have the same length, and scores must fit 64 bits.
     """
     rows = quantised(vectors, id_col, vector_col, steps).groupBy("id").agg(F.max("values").alias("values"))
     count = rows.count()

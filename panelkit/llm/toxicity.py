@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.filters import probably_in
 from panelkit.llm.linear import fit_logistic, sigmoid
 from panelkit.llm.text import GAP, char_blocks, id_remainder, ngram_hashes
 from panelkit.session import store_step
@@ -159,7 +160,12 @@ def train(
         .withColumn("spare", F.pmod(F.xxhash64("key"), F.lit(5)) == 0)
     )
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("body"))
-    counts = store_step(count_ngrams(texts.join(known.where(~F.col("spare")), "key", "left")))
+    learned = known.where(~F.col("spare")).select("key", "label")
+    # Only texts that may have a label travel to meet it.
+    marked = probably_in(texts, learned, ["key"])
+    labelled = marked.where("listed").join(learned, "key", "left").select("body", "label")
+    others = marked.where(~F.col("listed")).select("body", F.lit(None).cast("int").alias("label"))
+    counts = store_step(count_ngrams(labelled.union(others)))
     table = log_ratios(counts).toArrow()
     ratios = np.zeros(1 << BITS, np.float32)
     ratios[table["gram"].to_numpy()] = table["ratio"].to_numpy()
@@ -173,9 +179,10 @@ def train(
             mean, share = shared.value.evidence(rows["body"]).T
             yield pd.DataFrame({"label": rows["label"], "mean": mean, "share": share})
 
+    # Documents may repeat an id, so the joined rows have a limit of their own.
     found = texts.join(F.broadcast(sample), "key").mapInPandas(
         measure, "label int, mean double, share double"
-    ).toArrow().to_pandas().sort_values(["mean", "share", "label"])
+    ).limit(calibration_rows).toArrow().to_pandas().sort_values(["mean", "share", "label"])
     y = found["label"].to_numpy(float)
     if len(set(y)) < 2:
         share = float(np.clip(y.mean() if len(y) else 0, 1e-6, 1 - 1e-6))
