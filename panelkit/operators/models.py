@@ -371,3 +371,48 @@ def glm_regression(
     elif link is not None:
         glr.setLink(link)
     return _fit_pipeline(df, glr, features)
+
+
+def shared_slopes(df: DataFrame, features: list[str], label: str, group: str) -> DataFrame:
+    """Unpenalised least squares with an intercept for each group and slopes that all groups share.
+
+    The slopes come from the deviations from each group's means, so one
+    aggregation of moments per group suffices, whatever the groups' sizes.
+    Returns (group, n, intercept, b_<feature>...), without rows if the slopes
+    aren't unique. Rows with a NULL feature or label take no part.
+    """
+    p = len(features)
+    data = df.select(
+        group, *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y")
+    ).dropna(subset=[*features, "_y"])
+
+    def scatter(a: str, b: str) -> Column:
+        # A column that is constant within a group adds exactly nothing there.
+        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(varies, F.covar_pop(a, b) * F.count(F.lit(1))).otherwise(0.0)
+
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    moments = data.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("_y").alias("_my"),
+        *[F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)],
+        *[scatter(features[i], features[j]).alias(f"_s{i}_{j}") for i, j in pairs],
+        *[scatter(f, "_y").alias(f"_sy{i}") for i, f in enumerate(features)],
+    )
+    total = moments.agg(*[F.sum(c).alias(c) for c in moments.columns if c.startswith("_s")])
+    schema = T.StructType([T.StructField(f"b_{f}", T.DoubleType()) for f in features])
+
+    def solve(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.dropna().to_dict("records"):
+                s = np.array([[r[f"_s{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
+                if _unique_solution(s):
+                    out.append(np.linalg.solve(s, [r[f"_sy{i}"] for i in range(p)]))
+            yield pd.DataFrame(out, columns=schema.names)
+
+    slopes = total.mapInPandas(solve, schema)
+    intercept = F.col("_my")
+    for i, f in enumerate(features):
+        intercept = intercept - F.col(f"b_{f}") * F.col(f"_m{i}")
+    return moments.crossJoin(F.broadcast(slopes)).select(group, "n", intercept.alias("intercept"), *schema.names)

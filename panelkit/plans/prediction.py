@@ -30,8 +30,10 @@ from panelkit.operators.models import (
     poisson_regression,
     predict_linear,
     regression_metrics,
+    shared_slopes,
 )
 from panelkit.plans.mobility import features
+from panelkit.plans.panel import panel
 
 DEFAULT_COUNTRY = "New Valdoria"
 SEED = 123456
@@ -81,6 +83,38 @@ def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanding_backtest(rows, FEATURES, "label", "Country", "month")
 
 
+def pooled_case_model(spark: SparkSession, data_dir: str, cut: str = "2021-01-01") -> DataFrame:
+    """One model of new cases per 1,000 people for all countries, fitted before ``cut`` and tested from then on.
+
+    Countries share the mobility coefficients, so those with few rows profit
+    from the others; each has its own intercept, its usual level. Errors are in
+    cases. One row per country with days on both sides of ``cut``.
+    """
+    people = panel(spark, data_dir).where(F.col("Population") > 0).select(*KEY, "Population")
+    same = F.col("r.Country").eqNullSafe(F.col("p.Country")) & (F.col("r.Date") == F.col("p.Date"))
+    rows = (
+        regression_rows(spark, data_dir, None).alias("r")
+        .join(people.alias("p"), same & F.col("r.CC").eqNullSafe(F.col("p.CC")))
+        .select("r.Country", "r.Date", *FEATURES, "label", "Population")
+        .withColumn("per_1000", F.col("label") * 1000 / F.col("Population"))
+    )
+    before = F.col("Date") < F.lit(cut).cast("date")
+    model = shared_slopes(rows.where(before), FEATURES, "per_1000", "Country").withColumnRenamed("n", "n_train")
+    scored = rows.where(~before).join(model, "Country")
+    predicted = F.col("intercept") + sum(F.col(f"b_{f}") * F.col(f) for f in FEATURES)
+    error = F.col("label") - predicted * F.col("Population") / 1000
+    coefficients = ["intercept", *[f"b_{f}" for f in FEATURES]]
+    mae = F.avg(F.abs(error))
+    tested = scored.groupBy("Country", "n_train", *coefficients).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.when(mae < 1e-6, 0.0).otherwise(mae).alias("mae"),
+        F.when(
+            F.min("label") < F.max("label"), 1 - F.sum(error * error) / (F.var_pop("label") * F.count(F.lit(1)))
+        ).alias("r2"),
+    )
+    return tested.select("Country", "n_train", "n_test", *coefficients, "mae", "r2")
+
+
 def holdout_predictions(
     spark: SparkSession, data_dir: str, country: str | None = DEFAULT_COUNTRY, seed: int = SEED
 ) -> DataFrame:

@@ -72,14 +72,14 @@ def read_all_series(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 #: Quotes are doubled, outer spaces kept, and an empty string is quoted while NULL is not.
-_CSV = {
+CSV = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 #: Reading replaces a missing value by this before it becomes NULL; a quoted empty string stays.
-_CSV_NULL = "\0"
+CSV_NULL = "\0"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     come as many files.
     """
     reader = spark.read.options(
-        **_CSV, mode="DROPMALFORMED", columnPruning=False, multiLine=True, nullValue=_CSV_NULL
+        **CSV, mode="DROPMALFORMED", columnPruning=False, multiLine=True, nullValue=CSV_NULL
     )
     return (reader if schema is None else reader.schema(schema)).csv(path)
 
@@ -103,7 +103,7 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     task and is meant only for small exports.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").options(**_CSV).csv(path)
+    out.write.mode("errorifexists").options(**CSV).csv(path)
 
 
 def read_source_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
