@@ -201,9 +201,9 @@ def kernel_density(
     """Gaussian kernel density of ``col`` per group on an evenly spaced grid.
 
     Bandwidth h = 1.06 * population stddev * n^(-1/5); grid point i is
-    min + i * (max - min) / points for i = 0..points-1. Every sample row is
-    evaluated at every grid point (rows x points, linear in the data) and
-    averaged per group and point. Constant or empty samples give no rows.
+    min + i * (max - min) / points for i = 0..points-1. Each distinct
+    value is evaluated once per grid point and weighs as often as it occurs, so
+    the work follows the distinct values, not the rows. Constant or empty samples give no rows.
     ``bandwidth`` fixes h instead of the rule above. Returns (group..., i,
     point, density).
     """
@@ -220,15 +220,16 @@ def kernel_density(
     )
     rule = F.lit(1.06) * F.col("_sd") * F.pow(F.col("_cnt"), F.lit(-0.2))
     stats = stats.withColumn("_h", F.lit(float(bandwidth)) if bandwidth is not None else rule)
-    joined = sample.join(stats, group_cols) if group_cols else sample.crossJoin(F.broadcast(stats))
+    values = sample.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_times"))
+    joined = values.join(stats, group_cols) if group_cols else values.crossJoin(F.broadcast(stats))
     grid = joined.select(
-        *group_cols, "_x", "_lo", "_hi", "_h", "_cnt",
+        *group_cols, "_x", "_times", "_lo", "_hi", "_h", "_cnt",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
     ).withColumn("point", F.col("_lo") + F.col("i") * (F.col("_hi") - F.col("_lo")) / points)
     z = (F.col("point") - F.col("_x")) / F.col("_h")
     kernel = F.exp(-0.5 * z * z) / (F.lit(math.sqrt(2 * math.pi)) * F.col("_h"))
     return (
         grid.groupBy(*group_cols, "i", "point")
-        .agg((F.sum(kernel) / F.first("_cnt")).alias("density"))
+        .agg((F.sum(F.col("_times") * kernel) / F.first("_cnt")).alias("density"))
         .select(*group_cols, F.col("i").cast("int").alias("i"), "point", "density")
     )
