@@ -125,7 +125,11 @@ def _signed(value: int) -> int:
 
 
 def linked_pairs(prints: DataFrame) -> DataFrame:
-    """(a, b): ids of all pairs of distinct fingerprints (print long, id long) at most four bits apart."""
+    """(a, b): ids of all pairs of distinct fingerprints (print long, id long) at most four bits apart.
+
+    The meeting places are many times larger than the fingerprints from which Spark
+    estimates them, so they are merged and never broadcast.
+    """
 
     def places(reach: int):
         def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +145,7 @@ def linked_pairs(prints: DataFrame) -> DataFrame:
     home = prints.mapInPandas(places(0), schema).alias("home")
     guest = prints.mapInPandas(places(1), schema).alias("guest")
     difference = F.col("home.print").bitwiseXOR(F.col("guest.print"))
-    return home.join(
+    return home.hint("merge").join(
         guest,
         (F.col("home.key") == F.col("guest.key"))
         & (F.col("home.print") < F.col("guest.print"))

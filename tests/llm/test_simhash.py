@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.simhash import fingerprint, linked_pairs, near_duplicates
@@ -59,6 +60,13 @@ def test_all_pairs_within_four_bits_are_linked_once(spark):
     assert len(expected) > 300 and found == expected
 
 
+def test_meeting_places_are_not_broadcast(spark, tmp_path):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("print"), "id")
+    prints.write.parquet(str(tmp_path / "prints"))
+    plan = linked_pairs(spark.read.parquet(str(tmp_path / "prints")))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = np.random.default_rng(2)
     chain = [(int(a), int(b)) for a, b in zip(*(lambda p: (p[:-1], p[1:]))(rng.permutation(60)), strict=True)]
