@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then the
     label of that label, so the distance covered doubles. Labels are stored in
     the shared work folder after each round; the joins are on nodes and
-    labels only, and large partitions of them can be split.
+    labels only, and large partitions of them can be split. They merge sorted
+    rows, as copies broadcast in every round would pile up in the driver.
     """
     forest = store_step(spanning_forest(edges))
     both = forest.union(forest.select("b", "a")).union(forest.select("a", F.col("a")))
@@ -54,18 +55,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         near = (
-            both.join(labels, F.col("b") == F.col("node"))
+            both.join(labels.hint("merge"), F.col("b") == F.col("node"))
             .groupBy("a")
             .agg(F.min("component").alias("near"))
         )
         lowered = store_step(
-            labels.join(near, F.col("node") == F.col("a")).select(
+            labels.join(near.hint("merge"), F.col("node") == F.col("a")).select(
                 "node", F.least("component", "near").alias("component"), F.col("component").alias("before")
             )
         )
         target = lowered.select(F.col("node").alias("root"), F.col("component").alias("further"))
         jumped = store_step(
-            lowered.join(target, F.col("component") == F.col("root")).select(
+            lowered.join(target.hint("merge"), F.col("component") == F.col("root")).select(
                 "node", F.col("further").alias("component"), "before"
             )
         )
