@@ -9,8 +9,8 @@ Sinks are append-only and never rewrite earlier output:
 * aggregates in update mode go through ``foreachBatch``, each micro-batch's
   changed keys appended with the batch id; the readers keep each key's row of
   the highest batch id, so a batch replayed after a restart changes nothing;
-* de-duplicated rows go to the file sink, whose commit log makes each batch
-  appear exactly once.
+* de-duplicated rows are compared with those already written, so the output
+  itself is the only record of what was seen, also for a batch that is replayed.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,8 +51,8 @@ def mobility_stream(
 
 
 def _use_large_state(spark: SparkSession) -> None:
-    # State that grows with the data (all distinct rows, every place) belongs
-    # in RocksDB on local disk rather than in executor memory.
+    # State that grows with the data belongs in RocksDB on local disk rather
+    # than in executor memory.
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
@@ -94,23 +95,33 @@ def read_country_day(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def _append_unseen(sink: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Rows of one place resemble each other, so they take little room when they travel together.
+        rows = batch.repartition("place_id").distinct()
+        try:
+            seen = read_dedup(batch.sparkSession, sink)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            first, last = batch.agg(F.min("date"), F.max("date")).first()
+            rows = rows.subtract(seen.where(F.col("date").between(first, last) | F.col("date").isNull()))
+        rows.write.mode("append").parquet(sink)
+
+    return write
+
+
 def start_dedup(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write every distinct report row once (NULLs compare equal) to a Parquet file sink."""
-    _use_large_state(rows.sparkSession)
-    writer = (
-        rows.dropDuplicates()
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Write every distinct report row once (NULLs compare equal) to a folder of Parquet files."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_unseen(sink))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_dedup(spark: SparkSession, sink: str) -> DataFrame:
-    """The distinct rows written so far (the file sink's log hides uncommitted files)."""
+    """The distinct rows written so far."""
     return spark.read.schema(MOBILITY_REPORT).parquet(sink)
 
 

@@ -93,3 +93,15 @@ def test_streams_survive_a_restart(spark, sf0001):
         "place_id").agg(F.avg(index).alias("index"))
     want_latest = top.join(on_top, "place_id").select("place_id", "latest_date", "index", "rows_seen")
     assert latest.exceptAll(want_latest).count() == 0 and want_latest.exceptAll(latest).count() == 0
+
+
+def test_distinct_rows_are_remembered_by_the_output_alone(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-")
+    report = read_mobility_report(spark, sf0001).limit(300)
+    for _ in range(2):  # the same rows arrive again after a restart
+        report.coalesce(1).write.mode("append").parquet(f"{folder}/src")
+        rows = streams.mobility_stream(spark, f"{folder}/src")
+        streams.start_dedup(rows, f"{folder}/sink", f"{folder}/ck").awaitTermination()
+    found = streams.read_dedup(spark, f"{folder}/sink")
+    assert sorted(map(str, found.collect())) == sorted(map(str, report.distinct().collect()))
+    assert not os.path.exists(f"{folder}/ck/state")
