@@ -25,6 +25,7 @@ from panelkit.sources.readers import table_path
 
 #: Ends of words that are one piece; cut before their last letter, the apostrophe stands alone.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
+TABLES_AT_ONCE = 1000
 
 
 class PieceCounter:
@@ -253,8 +254,10 @@ class PrefixCounter:
         @F.pandas_udf("ends array<int>, counts array<int>")
         def prefix_table(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                tables = list(shared.value.tables(texts))
-                yield pd.DataFrame({"ends": [t[0] for t in tables], "counts": [t[1] for t in tables]})
+                # The tables are larger than the texts, so only those of a few are held at a time.
+                for at in range(0, len(texts), TABLES_AT_ONCE):
+                    tables = list(shared.value.tables(texts.iloc[at : at + TABLES_AT_ONCE]))
+                    yield pd.DataFrame({"ends": [t[0] for t in tables], "counts": [t[1] for t in tables]})
 
         return prefix_table(text)
 
