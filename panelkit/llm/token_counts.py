@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -76,20 +77,23 @@ class PieceCounter:
             else:
                 return True
 
-    def counts(self, pieces: Iterable[str]) -> dict[str, list[int]]:
-        """Tokens of the first 0, 1, 2 ... signs of each piece, each prefix encoded as a piece of its own.
+    def counts(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Tokens of the first 1, 2, 3 ... signs of each piece as int32, each prefix encoded as a piece of its own.
 
         Pieces are taken in order, so that each goes on from the prefix that it
         shares with the one before.
         """
         kinds, known = self.kinds, self._follows
-        found: dict[str, list[int]] = {}
+        found: dict[str, bytes] = {}
         # Per length of prefix: number of its last token and its count inside a piece, and starts of unfinished tokens.
-        last, inner, open_starts, whole, before = [0], [0], [()], [0], ""
+        last, inner, open_starts, whole, before = [0], [0], [()], array("i"), ""
         for piece in sorted(pieces):
-            shared = len(os.path.commonprefix((before, piece)))
-            for states in (last, inner, open_starts, whole):
-                del states[shared + 1 :]
+            shared = 0
+            for a, b in zip(before, piece, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :], inner[shared + 1 :], open_starts[shared + 1 :], whole[shared:]
             still_open = open_starts[-1]
             for end in range(shared + 1, len(piece) + 1):
                 token_inside = count_inside = count_whole = 0
@@ -111,9 +115,9 @@ class PieceCounter:
                 inner.append(count_inside)
                 open_starts.append(still_open)
                 whole.append(count_whole)
-            found[piece] = whole[:]
+            found[piece] = whole.tobytes()
             if piece in _CONTRACTIONS:
-                found[piece][2] = 2
+                found[piece] = array("i", [whole[0], 2, *whole[2:]]).tobytes()
             before = piece
         return found
 
@@ -146,49 +150,62 @@ class PrefixCounter:
             pieces = PieceCounter(described["model"])
             normal = tokenizer.normalizer.normalize_str
             signs = ChunkCache(lambda chars: map(normal, chars))
-
-            def normalised(word: str) -> tuple[str, list[str] | None]:
-                """A word as the model reads it, sign by sign; None if prefixes can't be cut from it.
-
-                Characters that melt together, and special tokens, change what stands before them.
-                """
-                if any(s in word for s in special):
-                    return word, None
-                if word.isascii():
-                    return word.lower(), []
-                plain, chars = normal(word), signs.values_of(list(word))
-                return plain, chars if "".join(chars) == plain else None
-
-            def prefix_counts(words: list[str]) -> Iterator[list[int]]:
-                """Tokens of the first 1, 2, 3 ... characters of each word."""
-                read = [(w.lower(), []) if w.isascii() and w.isalpha() else normalised(w) for w in words]
-                parts: list[list[str]] = [[plain] if w.isalpha() and w.isascii() else [] for w, (plain, _) in zip(words, read, strict=True)]
-                mixed = [k for k, (_, chars) in enumerate(read) if chars is not None and not parts[k]]
-                plains = [read[k][0] for k in mixed]
-                ends = np.cumsum([len(p) + 1 for p in plains])
-                cut = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(plains)) if plains else []
+            widths = ChunkCache(lambda chars: (len(normal(c).encode()) for c in chars))
+
+            def prefix_counts(words: list[str]) -> np.ndarray:
+                """Tokens of the first 1, 2, 3 ... characters of each word, word after word."""
+                plains = [w.lower() if w.isascii() else normal(w) for w in words]
+                whole = {k for k, w in enumerate(words) if any(t in w for t in special)}
+                other = [k for k, w in enumerate(words) if not w.isascii() and k not in whole]
+                chars, at = signs.values_of(list("".join([words[k] for k in other]))), 0
+                for k in other:
+                    # Characters that melt together, and special tokens, change what stands
+                    # before them, so prefixes can't be cut from such words.
+                    if "".join(chars[at : at + len(words[k])]) != plains[k]:
+                        whole.add(k)
+                    at += len(words[k])
+                parts = [[p] if w.isalpha() and w.isascii() else [] for w, p in zip(words, plains, strict=True)]
+                mixed = [k for k, own in enumerate(parts) if not own and k not in whole]
+                ends = np.cumsum([len(plains[k]) + 1 for k in mixed])
+                cut = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join([plains[k] for k in mixed])) if mixed else []
                 owners = np.searchsorted(ends, [at for _, (at, _) in cut], "right").tolist()
                 for (piece, _), owner in zip(cut, owners, strict=True):
                     parts[mixed[owner]].append(piece)
+                for k in whole:
+                    parts[k] = []
                 known = pieces.counts({piece for own in parts for piece in own})
-                for word, (_, chars), own in zip(words, read, parts, strict=True):
-                    if chars is None:
-                        starts = [word[:k] for k in range(1, len(word) + 1)]
-                        yield list(map(len, tokenizer.encode_batch_fast(starts, add_special_tokens=False)))
-                        continue
-                    counts = [0]
-                    for piece in own:
-                        before = counts[-1]
-                        counts += [before + c for c in known[piece][1:]] if before else known[piece][1:]
-                    if chars:
-                        counts = [0, *(counts[k] for k in accumulate(len(c.encode()) for c in chars))]
-                    yield counts[1:]
+                tables = [known[piece] for own in parts for piece in own]
+
+                # Signs of a piece count on from the pieces before it in the same word.
+                counts = np.frombuffer(b"".join(tables), np.int32)
+                sizes = np.fromiter(map(len, tables), np.int64, len(tables)) // 4
+                piece_ends = np.append(0, np.cumsum(sizes))
+                tokens = np.append(0, np.cumsum(counts[piece_ends[1:] - 1]))
+                owned = np.fromiter(map(len, parts), np.int64, len(parts))
+                first = np.cumsum(owned) - owned
+                counts = counts + np.repeat(tokens[:-1] - np.repeat(tokens[first], owned), sizes)
+
+                # A character is as many signs as it has bytes.
+                lengths = np.fromiter(map(len, words), np.int64, len(words))
+                signs_each = np.ones(lengths.sum(), np.int64)
+                is_other = np.zeros(len(words), bool)
+                is_other[other] = True
+                signs_each[np.repeat(is_other, lengths)] = widths.values_of(list("".join([words[k] for k in other])))
+                starts = np.cumsum(lengths) - lengths
+                reached = np.append(0, np.cumsum(signs_each))
+                inside = reached[1:] - np.repeat(reached[starts], lengths)
+                sign = np.repeat(piece_ends[first], lengths) + inside
+                found = np.append(0, counts)[np.where(inside > 0, sign, 0).clip(max=len(counts))]
+                for k in whole:
+                    prefixes = [words[k][:n] for n in range(1, len(words[k]) + 1)]
+                    encoded = tokenizer.encode_batch_fast(prefixes, add_special_tokens=False)
+                    found[starts[k] : starts[k] + lengths[k]] = list(map(len, encoded))
+                return found
 
             def runs(words: list[str]) -> Iterator[bytes]:
                 """Per word: (length, count) of the last prefix of each run of equal counts."""
-                found = list(prefix_counts(words))
-                sizes = np.fromiter(map(len, found), np.int64, len(found))
-                counts = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+                counts = prefix_counts(words)
+                sizes = np.fromiter(map(len, words), np.int64, len(words))
                 ends = np.cumsum(sizes)
                 last = np.append(counts[1:] != counts[:-1], True)[: len(counts)]
                 last[ends[sizes > 0] - 1] = True
