@@ -214,7 +214,7 @@ class PrefixCounter:
                 cuts = (8 * np.append(0, np.cumsum(last))[np.append(0, ends)]).tolist()
                 return (packed[a:b] for a, b in pairwise(cuts))
 
-            self._cache = ChunkCache(runs)
+            self._cache = ChunkCache(runs, limit=600_000)
         return self._cache
 
     def tables(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
