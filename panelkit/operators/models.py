@@ -5,7 +5,8 @@ means, variances and covariances per group (partial aggregation, any group
 size), then a p x p solve per group on that small table. Poisson fits need
 iterations over the rows, so each group's rows go through a grouped-map
 Newton solver; a group is one country's days, bounded by the reporting span.
-Tuning uses Spark ML's CrossValidator over cached training rows.
+Cross-validation judges all settings and folds together: linear models from
+the moments of each fold, Poisson models from one pass over the rows per step.
 """
 
 from __future__ import annotations
@@ -166,6 +167,134 @@ def cross_validate_linear(
     return errors.mean(axis=1).tolist()
 
 
+def _sum_by_fold(data: DataFrame, part, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``part(fold, features, label)`` over all rows of ``data`` (fold, features..., label).
+
+    ``part`` gets many rows of one fold at a time, as arrays. The driver gets one row per task.
+    """
+
+    def add(batches):
+        total = np.zeros(shape)
+        for batch in batches:
+            values = batch.to_numpy(float)
+            for fold in np.unique(values[:, 0]):
+                rows = values[values[:, 0] == fold]
+                with np.errstate(all="ignore"):
+                    total += part(fold, rows[:, 1:-1], rows[:, -1:])
+        yield pd.DataFrame({"total": [total.ravel()]})
+
+    return sum(np.array(r.total) for r in data.mapInPandas(add, "total array<double>").collect()).reshape(shape)
+
+
+def _poisson_rates(x: np.ndarray, coefficients: np.ndarray, log: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Linear predictors and expected counts of every row (down) under every model (across)."""
+    eta = coefficients[:, 0] + x @ coefficients[:, 1:].T
+    rates = eta.copy()
+    rates[:, log] = np.exp(eta[:, log])
+    return eta, np.maximum(rates, 1e-16)
+
+
+def _ridge(sums: np.ndarray, width: int, penalty: float, standardised: bool) -> np.ndarray:
+    """Intercept and slopes of weighted least squares from sums over the rows.
+
+    ``sums`` has those of the products of (1, features) with each other, then with
+    the label, then of the squared label. The penalty acts on the slopes as they
+    are or, if ``standardised``, on those of columns and label of variance 1.
+    """
+    sums = sums / sums[0]
+    if not np.all(np.isfinite(sums)):
+        return np.full(width, math.nan)
+    products, targets, square = sums[: width * width].reshape(width, width), sums[width * width : -1], sums[-1]
+    mean, label = products[0, 1:], targets[0]
+    cov = products[1:, 1:] - np.outer(mean, mean)
+    penalties = np.full(width - 1, penalty)
+    if standardised:
+        deviation = math.sqrt(max(square - label**2, 0.0))
+        penalties *= np.diag(cov) / deviation if deviation > 0 else 0.0
+    slopes = np.linalg.lstsq(cov + np.diag(penalties), targets[1:] - mean * label, rcond=None)[0]
+    return np.append(label - mean @ slopes, slopes)
+
+
+def cross_validate_poisson(
+    df: DataFrame, features: list[str], label: str, fold_col: str, settings: list[tuple[str, int, float]],
+    tol: float = 1e-6,
+) -> list[float]:
+    """Mean RMSE over the folds of a Poisson regression, for each (link, most steps, penalty).
+
+    The link is "log" or "identity". All fits take their steps together: one pass
+    over ``df`` gives the next step of every setting and fold, so there are as many
+    passes as the slowest fit has steps. Settings that differ only in their steps
+    are one fit, judged at several points. Steps, penalties and ``tol`` are those
+    of Spark ML's GeneralizedLinearRegression, which gives the same errors. NaN if
+    a fold can't be tested or a fit overflows. Rows with a NULL are left out.
+    """
+    columns = [F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate([*features, label])]
+    data = df.select(F.col(fold_col).cast("double").alias("fold"), *columns).dropna()
+    held = data.groupBy("fold").agg(F.count("*"), *(F.avg(f"v{i}") for i in range(len(features)))).collect()
+    if len(held) < 2:
+        return [math.nan] * len(settings)
+    sizes = {r[0]: r[1] for r in held}
+    # Features near zero lose no digits in the sums; the intercept takes up the difference.
+    centre = np.average([r[2:] for r in held], axis=0, weights=[r[1] for r in held])
+    fits = sorted({(link, penalty, fold) for link, _, penalty in settings for fold in sizes})
+    log = np.array([link == "log" for link, _, _ in fits])
+    left_out = np.array([fold for _, _, fold in fits])
+    width = len(features) + 1
+    n_sums = width * (width + 1) + 1
+
+    def step(coefficients: np.ndarray | None, moving: np.ndarray) -> np.ndarray:
+        def moments(fold, x, y):
+            used = moving & (left_out != fold)
+            x, logs = x - centre, log[used]
+            if coefficients is None:
+                start = np.maximum(y, 0.1)
+                target = np.where(logs, np.log(start), start)
+                weight = np.ones_like(target)
+            else:
+                eta, rates = _poisson_rates(x, coefficients[used], logs)
+                target = eta + (y - rates) / np.where(logs, rates, 1.0)
+                weight = np.where(logs, rates, 1 / rates)
+            row = np.column_stack([np.ones(len(x)), x])
+            products = (row[:, :, None] * row[:, None, :]).reshape(len(x), -1)
+            squares = (weight * target**2).sum(axis=0)
+            total = np.zeros((len(fits), n_sums))
+            total[used] = np.column_stack([weight.T @ products, (weight * target).T @ row, squares])
+            return total
+
+        first = coefficients is None
+        found = np.full((len(fits), width), math.nan) if first else coefficients.copy()
+        sums = _sum_by_fold(data, moments, (len(fits), n_sums))
+        for i in np.flatnonzero(moving):
+            found[i] = _ridge(sums[i], width, fits[i][1], standardised=first)
+        return found
+
+    moving = np.ones(len(fits), dtype=bool)
+    coefficients = step(None, moving)
+    limits = sorted({steps for _, steps, _ in settings})
+    reached, steps = [], 0
+    for limit in limits:
+        while steps < limit and moving.any():
+            before, coefficients = coefficients, step(coefficients, moving)
+            # A fit that overflowed has no change to compare, and stops too.
+            moving &= np.abs(coefficients - before).max(axis=1) >= tol
+            steps += 1
+        reached.append(coefficients)
+
+    def squares(fold, x, y):
+        tested = left_out == fold
+        total = np.zeros((len(limits), len(fits)))
+        for i, model in enumerate(reached):
+            _, rates = _poisson_rates(x - centre, model[tested], log[tested])
+            total[i, tested] = ((y - rates) ** 2).sum(axis=0)
+        return total
+
+    errors = np.sqrt(_sum_by_fold(data, squares, (len(limits), len(fits))) / [sizes[f] for f in left_out])
+    return [
+        float(np.mean([errors[limits.index(steps), fits.index((link, penalty, fold))] for fold in sizes]))
+        for link, steps, penalty in settings
+    ]
+
+
 def expanding_backtest(df: DataFrame, features: list[str], label: str, group_col: str, period: str) -> DataFrame:
     """Least squares tested in time order: each period is predicted from all earlier ones of its group.
 

@@ -4,7 +4,8 @@ The regression rows are the feature-table rows with a non-negative daily case
 change; the label is that change and the features are the three mobility
 columns. Splits and folds hash each row's key, so they do not depend on
 partitioning. Fits are Spark aggregations (least squares), grouped maps
-(per-country Poisson) or Spark ML pipelines under CrossValidator (tuning).
+(per-country Poisson) or Spark ML pipelines. Tuning judges all settings in
+shared passes over the rows and fits only the best one with Spark ML.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.models import (
     cross_validate_linear,
+    cross_validate_poisson,
     expanding_backtest,
     fold_column,
     hash_split,
@@ -166,40 +168,65 @@ def _least(metrics: list[float]) -> int:
     return min(range(len(metrics)), key=lambda i: (math.isnan(metrics[i]), metrics[i]))
 
 
+def _setting_kind(estimator, setting) -> str | None:
+    """"linear" for least squares, the link for Poisson models, None for others."""
+    model = estimator.copy(setting)
+    if isinstance(model, LinearRegression):
+        return "linear"
+    family = model.getFamily().lower()
+    if family == "poisson":
+        link = model.getLink().lower() if model.isSet(model.link) else "log"
+        return link if link in ("log", "identity") else None
+    # With the default powers, the Tweedie family is the normal distribution with identity link.
+    plain = family == "tweedie" and model.getVariancePower() == 0 and not model.isSet(model.linkPower)
+    return "linear" if plain else None
+
+
+def _mean_errors(data: DataFrame, pipeline: Pipeline, maps, folds: int, seed: int, parallelism: int) -> list[float]:
+    """The mean RMSE over the folds of every setting of the pipeline's last stage."""
+    estimator = pipeline.getStages()[-1]
+    kinds = [_setting_kind(estimator, setting) for setting in maps]
+    errors = {}
+    if linear := [i for i, kind in enumerate(kinds) if kind == "linear"]:
+        penalties = [maps[i][estimator.regParam] for i in linear]
+        errors |= zip(linear, cross_validate_linear(data, FEATURES, "label", "fold", penalties), strict=True)
+    if poisson := [i for i, kind in enumerate(kinds) if kind in ("log", "identity")]:
+        settings = [(kinds[i], maps[i][estimator.maxIter], maps[i][estimator.regParam]) for i in poisson]
+        errors |= zip(poisson, cross_validate_poisson(data, FEATURES, "label", "fold", settings), strict=True)
+    if others := [i for i, kind in enumerate(kinds) if kind is None]:
+        cv = CrossValidator(
+            estimator=pipeline,
+            estimatorParamMaps=[maps[i] for i in others],
+            evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
+            numFolds=folds,
+            foldCol="fold",
+            seed=seed,
+            parallelism=parallelism,
+        ).fit(data)
+        errors |= zip(others, cv.avgMetrics, strict=True)
+    return [errors[i] for i in range(len(maps))]
+
+
 def tune(train: DataFrame, grids, folds: int = FOLDS, seed: int = SEED, parallelism: int | None = None):
     """Cross-validate every grid on RMSE and fit the best setting to all of ``train``.
 
     Returns [(name, mean RMSEs, best index, model, descriptions)]. Linear
-    settings are all judged from the moments of each fold, in one pass. Others
-    are fitted one by one, ``parallelism`` at a time (default: the cluster's),
-    over the cached training rows.
+    settings are all judged from the moments of each fold, in one pass, and
+    Poisson settings together, in one pass per step of the slowest. Others are
+    fitted one by one, ``parallelism`` at a time (default: the cluster's). All
+    read the cached training rows.
     """
     parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    data = fold_column(train, KEY, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = fold_column(train, KEY, folds, seed).select("fold", *FEATURES, "label")
+    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     try:
         for name, estimator, maps, desc in grids:
             pipeline = Pipeline(stages=[assembler, estimator])
-            model = None
-            if isinstance(estimator, LinearRegression):
-                penalties = sorted({setting[estimator.regParam] for setting in maps})
-                found = dict(zip(penalties, cross_validate_linear(data, FEATURES, "label", "fold", penalties), strict=True))
-                metrics = [found[setting[estimator.regParam]] for setting in maps]
-            else:
-                cv = CrossValidator(
-                    estimator=pipeline,
-                    estimatorParamMaps=maps,
-                    evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
-                    numFolds=folds,
-                    foldCol="fold",
-                    seed=seed,
-                    parallelism=parallelism,
-                ).fit(data)
-                metrics = list(cv.avgMetrics)
-                model = None if any(map(math.isnan, metrics)) else cv.bestModel
+            metrics = _mean_errors(data, pipeline, maps, folds, seed, parallelism)
             best = _least(metrics)
-            results.append((name, metrics, best, model or pipeline.fit(data, maps[best]), desc))
+            results.append((name, metrics, best, pipeline.fit(data, maps[best]), desc))
     finally:
         data.unpersist()
     return results

@@ -7,10 +7,10 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.tuning import CrossValidator
 
-from panelkit.operators.models import cross_validate_linear
+from panelkit.operators.models import cross_validate_linear, cross_validate_poisson
 from panelkit.plans import prediction
 
 PENALTIES = [0.0, 0.1, 5.0, 300.0]
@@ -43,6 +43,46 @@ def test_errors_equal_the_library(spark):
     assert all(map(math.isnan, cross_validate_linear(data.where("fold = 1"), ["a"], "y", "fold", PENALTIES)))
 
 
+@pytest.fixture(scope="module")
+def counts(spark):
+    draw = random.Random(5)
+    rows = []
+    for _ in range(300):
+        a, b = draw.gauss(-40, 30), draw.gauss(5, 2)
+        rows.append((a, b, float(max(0, round(60 + a / 2 + 4 * b + draw.gauss(0, 15)))), draw.choice([0, 0, 1, 2])))
+    return spark.createDataFrame(rows, "a double, b double, y double, fold int").coalesce(2).cache()
+
+
+def test_poisson_errors_equal_the_library(counts):
+    """Fits that settle and fits that are cut short, with both links."""
+    settings = [(link, steps, p) for link in ("log", "identity") for steps in (1, 3, 25) for p in (0.1, 5.0)]
+    glr = GeneralizedLinearRegression(labelCol="y", family="poisson")
+    cv = CrossValidator(
+        estimator=Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"), glr]),
+        estimatorParamMaps=[{glr.link: link, glr.maxIter: n, glr.regParam: p} for link, n, p in settings],
+        evaluator=RegressionEvaluator(labelCol="y", metricName="rmse"),
+        numFolds=3,
+        foldCol="fold",
+        parallelism=4,
+    )
+    found = cross_validate_poisson(counts, ["a", "b"], "y", "fold", settings)
+    assert found == pytest.approx(cv.fit(counts).avgMetrics, rel=1e-6)
+    assert all(map(math.isnan, cross_validate_poisson(counts.where("fold = 1"), ["a"], "y", "fold", settings)))
+
+
+def test_more_settings_take_no_more_passes(spark, counts):
+    """Jobs are counted by their group, for one setting and for twelve."""
+    jobs = []
+    for penalties, limits in [([0.1], [6]), ([0.1, 0.5, 0.7, 5.0], [2, 4, 6])]:
+        group = f"passes-{len(penalties)}"
+        spark.sparkContext.setJobGroup(group, group)
+        settings = [("log", steps, p) for steps in limits for p in penalties]
+        cross_validate_poisson(counts, ["a", "b"], "y", "fold", settings, tol=0.0)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 6
+
+
 @pytest.mark.parametrize("country", [prediction.DEFAULT_COUNTRY, None])
 def test_case_prediction_scores_the_best_setting(spark, sf0001, country):
     """The reported linear model, fitted once more by Spark ML, gives the reported errors."""
